@@ -7,6 +7,8 @@ conform step runs as one code-generated projection with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,16 @@ SILVER_LINE_COLUMNS = (
 )
 
 
-def silver_order_items(raw: DataFrame, product_key: str | None = None) -> DataFrame:
+def silver_order_items(
+    raw: DataFrame, product_key: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Typed silver order lines, one per raw line, repeats kept.
 
     Columns are mapped by meaning: the store is ``location_id`` and the
     customer is ``customer_id``.  ``menu_item_id`` is the line id, because the
     export carries no product key; pass ``product_key`` to name a raw column
-    that does hold one.
+    that does hold one.  ``keep`` names raw columns to carry through as they
+    are (a stream's arrival position, for instance).
     """
     order_ts = iso_timestamp("creation_time_utc")
     menu_item = clean_text(product_key) if product_key else clean_text("lineitem_id")
@@ -69,6 +74,7 @@ def silver_order_items(raw: DataFrame, product_key: str | None = None) -> DataFr
         plain_int("item_quantity").alias("qty"),
         order_ts.alias("order_ts"),
         utc_date(order_ts).alias("order_date"),
+        *keep,
     )
 
 
