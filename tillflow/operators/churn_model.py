@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +91,22 @@ def churn_prediction(clean: DataFrame, horizon: int = 90, max_iter: int = 100) -
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(churn_features(lines, t1, horizon))
-    return scored.select(
-        "customer_id", vector_to_array("probability")[1].alias("churn_probability")
-    )
+    scored = churn_features(lines, t1, horizon)
+    return scored.select("customer_id", churn_probability(model).alias("churn_probability"))
+
+
+def churn_probability(model) -> Column:
+    """The fitted pipeline as one column expression: standardize each
+    feature, weight it, add the intercept and apply the logistic function.
+
+    The weights are a handful of numbers taken from the fitted model, so
+    scoring is plain generated code with no model object shipped to tasks.
+    """
+    scaler, logistic = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = logistic.coefficients.toArray()
+    z = F.lit(float(logistic.intercept))
+    for name, mean, std, weight in zip(FEATURES, means, stds, weights):
+        if std > 0:
+            z = z + F.lit(float(weight / std)) * (F.col(name) - F.lit(float(mean)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
