@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.customers import as_of_date, dated_customer_lines
+from tillflow.session import cut_lineage
 
 FEATURES = (
     "recency_days",
@@ -80,8 +81,8 @@ def churn_prediction(clean: DataFrame, horizon: int = 90, max_iter: int = 100) -
     as_of = as_of_date(lines)
     t1 = F.date_sub(as_of, horizon)
     t0 = F.date_sub(t1, horizon)
-    train = churn_features(lines, t0, horizon).withColumn(
-        "label", (~F.col("active_next")).cast("double")
+    train = cut_lineage(
+        churn_features(lines, t0, horizon).withColumn("label", (~F.col("active_next")).cast("double"))
     )
     pipeline = Pipeline(
         stages=[

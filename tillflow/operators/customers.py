@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import MONEY, money_sum, money_total
 from tillflow.operators.quantiles import discrete_percentiles
 from tillflow.operators.summaries import mean
+from tillflow.session import cut_lineage
 
 
 def dated_customer_lines(clean: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _exceeded(value: Column, cuts: Column) -> Column:
 def rfm_segments(clean: DataFrame) -> DataFrame:
     """Score recency, frequency and money 1 to 5 against quintile cut points
     over all customers, and name a segment (first match wins)."""
-    measures = customer_rfm_measures(clean)
+    measures = cut_lineage(customer_rfm_measures(clean))
     r = 5 - _exceeded(F.col("recency_days"), _cut_points(measures, "recency_days"))
     f = 1 + _exceeded(F.col("frequency"), _cut_points(measures, "frequency"))
     m = 1 + _exceeded(F.col("monetary"), _cut_points(measures, "monetary"))

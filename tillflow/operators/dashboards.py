@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
 from tillflow.functions import MONEY
 from tillflow.operators.quantiles import exact_percentiles, positions
+from tillflow.session import cut_lineage
 from tillflow.operators.summaries import (
     box_stats,
     histogram,
@@ -25,6 +26,8 @@ from tillflow.operators.summaries import (
     total,
 )
 
+
+
 def _money_zero():
     return F.lit(0).cast(MONEY)
 
@@ -108,9 +111,10 @@ def loyalty_status_fallback(customer_metrics: DataFrame) -> DataFrame:
     """Label customers Member / Non-Member by the parity of their row number
     in customer id order (NULL last), as the pages do when no real status
     exists.  The label is a placeholder, not membership."""
-    numbered = positions(customer_metrics, "customer_id")
+    metrics = cut_lineage(customer_metrics)
+    numbered = positions(metrics, "customer_id")
     label = F.when(F.col("position") % 2 == 0, F.lit("Member")).otherwise(F.lit("Non-Member"))
-    return numbered.select(*customer_metrics.columns, label.alias("loyalty_status"))
+    return numbered.select(*metrics.columns, label.alias("loyalty_status"))
 
 
 def customer_segmentation_points(with_status: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ table) holds a large share of the data.  Here the work is spread instead:
    distinct values.  The edges are a bounded list (``buckets - 1`` numbers)
    and are fixed before the main plan runs, so every branch of the plan
    assigns the same bucket to the same value.
+   The value counts are checkpointed first, so the sketch and the ranking
+   both read that (much smaller) table instead of recomputing the input.
 3. A running count within each (group, bucket) window plus the bucket's
    offset within its group (a small table of groups x buckets) gives every
    distinct value its exact rank span ``[start, end)`` in sorted order.
@@ -28,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillflow.session import cut_lineage
+
 _DEC = "decimal(38,0)"
 _INF = float("inf")
 
@@ -97,10 +101,8 @@ def rank_spans(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int =
     values, and ``n`` is the group's number of non-NULL values.
     """
     by = list(by)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_count"))
+    counts = cut_lineage(
+        df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_count"))
     )
     edges = _edges(counts, value, buckets)
     numeric = isinstance(counts.schema[value].dataType, NumericType)

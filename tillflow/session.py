@@ -18,7 +18,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -77,3 +77,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     if "://" not in root:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where a plan reads the same intermediate table several times (a
+    quantile sketch, then the ranks; a model fit, then its scoring), so the
+    upstream work runs once.  The data survives the loss of any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

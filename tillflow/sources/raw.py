@@ -68,7 +68,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A landed export written as one large file with a single row group is
+    read by one task, and everything before the first shuffle (all the text
+    parsing) would run on one core.  A table stored as many files already
+    has enough splits and is returned untouched, so no shuffle is added at
+    scale.  Only the number of splits is looked up; nothing is read.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+# Tables that grow with the order volume; the calendar stays a few hundred rows.
+GROWING_TABLES = (RAW_LINES, RAW_OPTIONS)
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table, read with its declared schema so column pruning and
     filter pushdown reach the Parquet scan."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_scan(spark, df) if name in GROWING_TABLES else df
