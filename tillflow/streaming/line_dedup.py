@@ -4,105 +4,78 @@ For each (order_id, line_id) with both parts present only the first
 arriving row passes; later rows with that key, exact repeats or
 corrections, are dropped.  Rows with a NULL key part all pass.
 
-Spark's built-in streaming ``dropDuplicates`` remembers keys across batches
-but, inside one micro-batch, keeps whichever copy a task happens to see
-first after the shuffle, which is not necessarily the first to arrive.  So
-the keyed rows go through a small stateful function instead: per key and
-micro-batch it receives that key's new rows (Arrow batches, grouped by
-Spark's shuffle), passes the earliest by arrival position when the key was
-never seen, and records the key in the state store, which is checkpointed
-and survives restarts.  Only keys with new rows in a batch are touched.
-
-The state holds one flag per key ever seen.  At large volume, run the
-session with the RocksDB state store provider so the state lives on local
-disk of each executor instead of in memory.
+Spark's built-in streaming ``dropDuplicates`` remembers keys but, inside one
+micro-batch, keeps whichever copy a task happens to see first after the
+shuffle, and a stream cannot be sorted before it.  So the stream is a
+streaming aggregation instead, entirely in the JVM: per key the state store
+keeps the earliest-arriving row (the minimum of a struct led by the arrival
+position: file time, file path, row index) and the micro-batch times at
+which the key was first and last seen.  Each micro-batch emits the keys it
+touched; a key whose first and last sightings are this batch is new, and
+only those rows are written.  A row with a NULL key part gets its arrival
+position as its key, so each passes once.
+
+Each batch's new rows go to ``<out>/batch_id=<n>``, replaced if the batch is
+replayed after a restart, so writes are idempotent; :func:`passed_rows`
+reads them back (should two batches ever share a timestamp, the reader still
+keeps one row per key, the earliest batch's).
+
+The state holds the first row of every key ever seen.  At large volume, run
+the session with the RocksDB state store provider so it lives on each
+executor's local disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillflow.operators.conform import silver_order_items
 from tillflow.streaming.sources import ARRIVAL_COLUMNS, raw_line_stream, run_to_end
 
 DEDUP_COLUMNS = ("order_id", "line_id", "customer_id", "brand", "price", "qty", "order_ts", "order_date")
 
-_PAYLOAD_SCHEMA = (
-    "order_id string, line_id string, customer_id string, brand string, price decimal(10,2), "
-    "qty int, order_ts timestamp, order_date date"
-)
-_PASSED_SCHEMA = "order_id string, line_id string, payload string"
-_STATE_SCHEMA = "seen boolean"
-_ORDER = ("_arrival_time", "_arrival_file", "_arrival_row")
-
-
-def _typed(raw: DataFrame) -> DataFrame:
-    """Silver typing of the raw stream, keeping the arrival position."""
-    typed = silver_order_items(raw, keep=ARRIVAL_COLUMNS)
-    return typed.select(*DEDUP_COLUMNS, *ARRIVAL_COLUMNS)
-
-
-def _packed(typed: DataFrame) -> DataFrame:
-    """Key, arrival position and the row as one JSON text column: the Python
-    side only compares arrival positions and hands the text back, so no
-    decimal or timestamp value is converted there."""
-    return typed.select(
-        "order_id",
-        "line_id",
-        F.col("_arrival_time").cast("long").alias("_arrival_time"),
-        "_arrival_file",
-        "_arrival_row",
-        F.to_json(F.struct(*DEDUP_COLUMNS)).alias("payload"),
-    )
-
-
-def _unpacked(passed: DataFrame) -> DataFrame:
-    row = F.from_json("payload", _PAYLOAD_SCHEMA)
-    return passed.select(*[row[c].alias(c) for c in DEDUP_COLUMNS])
 
+def first_arrivals(raw: DataFrame) -> DataFrame:
+    """Per key: the first-arriving row and when the key was first and last
+    seen (micro-batch times).  Run in update output mode."""
+    typed = silver_order_items(raw, keep=ARRIVAL_COLUMNS).select(
+        *DEDUP_COLUMNS, *ARRIVAL_COLUMNS, F.current_timestamp().alias("_seen_at")
+    )
+    full = F.col("order_id").isNotNull() & F.col("line_id").isNotNull()
+    key = [
+        F.when(full, F.col("order_id")).alias("_k_order"),
+        F.when(full, F.col("line_id")).alias("_k_line"),
+        F.when(~full, F.col("_arrival_file")).alias("_k_file"),
+        F.when(~full, F.col("_arrival_row")).alias("_k_row"),
+    ]
+    return typed.groupBy(*key).agg(
+        F.min(F.struct(*ARRIVAL_COLUMNS, *DEDUP_COLUMNS)).alias("first"),
+        F.min("_seen_at").alias("first_seen"),
+        F.max("_seen_at").alias("last_seen"),
+    )
 
-def first_arrival_function(order_by: Sequence[str], output: Sequence[str]):
-    """The per-key state function.  Built as a closure so Spark ships it to
-    the Python workers by value, with no import of this package there."""
-    order_by, output = list(order_by), list(output)
 
-    def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order_by, kind="stable").head(1)
-        state.update((True,))
-        yield rows[output]
+def _write_new(out_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        rows = new.select(*[F.col(f"first.{c}").alias(c) for c in DEDUP_COLUMNS])
+        rows.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    return first_arrival
+    return write
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """The deduplicated stream: first arrival per full key, every NULL-key row."""
-    typed = _typed(raw)
+def passed_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every row the stream has passed so far."""
+    written = spark.read.parquet(out_path)
     full = F.col("order_id").isNotNull() & F.col("line_id").isNotNull()
-    passed = (
-        _packed(typed.where(full))
+    keyed = (
+        written.where(full)
         .groupBy("order_id", "line_id")
-        .applyInPandasWithState(
-            first_arrival_function(_ORDER, ("order_id", "line_id", "payload")),
-            _PASSED_SCHEMA,
-            _STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.min(F.struct("batch_id", *DEDUP_COLUMNS)).alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in DEDUP_COLUMNS])
     )
-    unkeyed = typed.where(~full).select(*DEDUP_COLUMNS)
-    return _unpacked(passed).unionByName(unkeyed)
+    return keyed.unionByName(written.where(~full).select(*DEDUP_COLUMNS))
 
 
 def start_line_dedup(
@@ -117,12 +90,12 @@ def start_line_dedup(
     raw = raw_line_stream(spark, source_dir, file_filter, max_files_per_trigger)
     writer = (
         first_arrivals(raw)
-        .writeStream.format("parquet")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(_write_new(out_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_path)
+    return writer.start()
 
 
 def run_line_dedup(
@@ -135,4 +108,4 @@ def run_line_dedup(
 ) -> DataFrame:
     """Process every arrived file, then return the passed rows."""
     run_to_end(start_line_dedup(spark, source_dir, out_path, checkpoint, file_filter, max_files_per_trigger))
-    return spark.read.parquet(out_path)
+    return passed_rows(spark, out_path)
