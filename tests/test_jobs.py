@@ -89,3 +89,14 @@ def test_curated_tables_hold_one_row_per_key(spark, roots, tmp_path):
     s = stats["order_items"]
     assert violations.count() == s["null_key_rows"] + s["repeated_key_rows"]
     assert s["rows"] == read_raw(spark, roots["odd"], "raw_order_items").count()
+
+
+def test_queries_over_written_silver_equal_queries_over_raw(spark, roots, tmp_path):
+    from tillflow.operators import marts
+    from tillflow.plans.stages import OrderTables
+
+    silver = str(tmp_path / "silver")
+    jobs.build_silver(spark, roots["odd"], silver)
+    from_raw = marts.customer_metrics(OrderTables(spark, roots["odd"]).enriched).collect()
+    from_silver = marts.customer_metrics(OrderTables.from_silver(spark, silver).enriched).collect()
+    assert_same_rows(from_silver, from_raw, "customer metrics")

@@ -75,6 +75,8 @@ ANALYTICS = [
     "order_net_revenue",
     "discount_effectiveness",
     "option_attach_rate",
+    "menu_price_history",
+    "hourly_sales_profile",
 ]
 JOBS = [
     "snapshot_to_bronze",

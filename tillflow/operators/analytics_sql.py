@@ -230,3 +230,19 @@ SELECT c.item_name, count(*) AS lines, count(*) FILTER (WHERE p.options > 0) AS
 FROM clean c LEFT JOIN per_line p ON c.order_id = p.order_id AND c.line_id = p.line_id
 GROUP BY c.item_name
 """
+
+MENU_PRICE_HISTORY_SQL = MART_CTES + """
+SELECT brand, item_name, unit_price, min(order_date) AS first_date, max(order_date) AS last_date,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM clean WHERE order_date IS NOT NULL GROUP BY brand, item_name, unit_price
+"""
+
+HOURLY_SALES_PROFILE_SQL = MART_CTES + """
+SELECT brand, dayname(order_ts) AS weekday_name, CAST(hour(order_ts) AS INTEGER) AS hour,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(qty) AS BIGINT) AS quantity,
+       CAST(sum(price * qty) AS DECIMAL(31,2)) AS revenue
+FROM silver_lines
+WHERE order_ts IS NOT NULL AND menu_item_id IS NOT NULL AND item_name IS NOT NULL
+  AND category IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL
+GROUP BY 1, 2, 3
+"""

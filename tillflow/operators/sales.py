@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import money_sum
+from tillflow.operators.clean import COMPLETE_LINE_COLUMNS
 from tillflow.operators.quantiles import rank_spans
 
 
@@ -14,10 +17,29 @@ def week_start(d: Column) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
-def _period_sales(clean: DataFrame, period: Column, key: str) -> DataFrame:
+def period_start(d: Column, grain: str) -> Column:
+    """First day of the day, week (Monday) or month holding date ``d``."""
+    if grain == "day":
+        return d
+    if grain == "week":
+        return week_start(d)
+    if grain == "month":
+        return F.trunc(d, "month")
+    raise ValueError(f"unknown grain {grain!r}; expected day, week or month")
+
+
+# Name of the period column each grain produces.
+PERIOD_COLUMNS = {"day": "order_date", "week": "week_start", "month": "month"}
+
+
+def sales_by_period(clean: DataFrame, grain: str, by: Sequence[str] = ()) -> DataFrame:
+    """Orders (distinct non-NULL ids), quantity and exact revenue per period
+    start and ``by`` columns (NULL a group), over lines with a date.  Keyed on
+    the period's first day, so the same week or month of two years stays apart."""
+    period = period_start(F.col("order_date"), grain).alias(PERIOD_COLUMNS[grain])
     return (
         clean.where(F.col("order_date").isNotNull())
-        .groupBy(period, key)
+        .groupBy(period, *by)
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("quantity").alias("quantity"),
@@ -29,12 +51,12 @@ def _period_sales(clean: DataFrame, period: Column, key: str) -> DataFrame:
 def weekly_sales_by_brand(clean: DataFrame) -> DataFrame:
     """Orders, quantity and revenue per (Monday-started week, brand); unlike
     the week-number mart, years stay apart."""
-    return _period_sales(clean, week_start(F.col("order_date")).alias("week_start"), "brand")
+    return sales_by_period(clean, "week", ["brand"])
 
 
 def monthly_sales_by_location(clean: DataFrame) -> DataFrame:
     """Orders, quantity and revenue per (month, store)."""
-    return _period_sales(clean, F.trunc("order_date", "month").alias("month"), "location_id")
+    return sales_by_period(clean, "month", ["location_id"])
 
 
 def descending_rank(df: DataFrame, value: str) -> DataFrame:
@@ -110,3 +132,44 @@ def dim_date(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("holiday_date").isNotNull().alias("is_holiday"),
         "holiday_name",
     )
+
+
+def menu_price_history(clean: DataFrame) -> DataFrame:
+    """Every unit price each brand sold each item at, with the first and last
+    order date at that price, lines and quantity: a price change shows as a
+    new row whose first date follows the old price's last date."""
+    return (
+        clean.where(F.col("order_date").isNotNull())
+        .groupBy("brand", "item_name", "unit_price")
+        .agg(
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("quantity"),
+        )
+    )
+
+
+def hourly_sales_profile(silver_lines: DataFrame) -> DataFrame:
+    """Orders, quantity and exact revenue by brand, UTC weekday and hour of the
+    order time, over complete lines with a readable time: when each brand is
+    busy, for staffing and preparation."""
+    timed = silver_lines.where(F.col("order_ts").isNotNull())
+    complete = F.lit(True)
+    for c in COMPLETE_LINE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    wall = F.col("order_ts").cast("timestamp_ntz")
+    utc = F.convert_timezone(None, F.lit("UTC"), wall)
+    return (
+        timed.where(complete)
+        .groupBy(
+            "brand",
+            F.date_format(utc, "EEEE").alias("weekday_name"),
+            F.hour(utc).alias("hour"),
+        )
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum(F.col("qty").cast("bigint")).alias("quantity"),
+            money_sum(F.col("price") * F.col("qty")).alias("revenue"),
+        )
+    )

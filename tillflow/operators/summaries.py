@@ -118,12 +118,17 @@ KPI_AGGREGATES = {
 }
 
 
-def kpi_row(df: DataFrame, spec: Sequence[tuple[str, str, str]]) -> DataFrame:
+def kpi_row(df: DataFrame, spec: Sequence[tuple[str, str, str]], formatted: bool = False) -> DataFrame:
     """One row of named figures ``(label, column, aggregate)`` in one pass.
 
     ``count`` counts non-NULL values; columns absent from ``df`` are skipped,
-    as a dashboard does when a mart lacks a measure.
+    as a dashboard does when a mart lacks a measure.  With ``formatted`` the
+    figures are display text with thousands separators and no decimals
+    (rounded half to even), as the pages show them.
     """
     present = set(df.columns)
     cols = [KPI_AGGREGATES[agg](F.col(c)).alias(label) for label, c, agg in spec if c in present]
-    return df.agg(*cols)
+    row = df.agg(*cols)
+    if formatted:
+        row = row.select(*[F.format_number(F.col(c).cast("double"), 0).alias(c) for c in row.columns])
+    return row

@@ -92,3 +92,11 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_customer_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_customer_value_quantiles(marts.customer_metrics(OrderTables(spark, root).enriched))
+
+
+def menu_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return sales.menu_price_history(OrderTables(spark, root).clean)
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sales.hourly_sales_profile(OrderTables(spark, root).silver_lines)

@@ -19,11 +19,25 @@ from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, read_raw
 
 
 class OrderTables:
-    """Raw, silver, clean and enriched order data of one root folder."""
+    """Raw, silver, clean and enriched order data of one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default the silver layer is typed from the landed text under ``root``.
+    :meth:`from_silver` instead reads silver tables written by the silver job,
+    so repeated queries skip the text parsing and a date filter prunes whole
+    ``order_date`` folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, silver_root: str | None = None):
         self.spark = configure(spark)
         self.root = root
+        self.silver_root = silver_root.rstrip("/") if silver_root else None
+
+    @classmethod
+    def from_silver(cls, spark: SparkSession, silver_root: str) -> OrderTables:
+        return cls(spark, silver_root, silver_root=silver_root)
+
+    def _written(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.silver_root}/{name}")
 
     @cached_property
     def raw_lines(self) -> DataFrame:
@@ -39,14 +53,21 @@ class OrderTables:
 
     @cached_property
     def silver_lines(self) -> DataFrame:
+        if self.silver_root:
+            lines = self._written("order_items")
+            return lines.withColumn("order_date", lines["order_date"].cast("date"))
         return conform.silver_order_items(self.raw_lines)
 
     @cached_property
     def silver_options(self) -> DataFrame:
+        if self.silver_root:
+            return self._written("order_item_options")
         return conform.silver_order_item_options(self.raw_options)
 
     @cached_property
     def silver_calendar(self) -> DataFrame:
+        if self.silver_root:
+            return self._written("date_dim")
         return conform.silver_date_dim(self.raw_calendar)
 
     @cached_property
