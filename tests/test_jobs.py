@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillflow.operators.clean import MissingColumnsError

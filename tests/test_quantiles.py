@@ -7,7 +7,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillflow.operators.quantiles import discrete_percentiles, exact_percentiles, positions, rank_spans
 from tillflow.operators.sales import descending_rank

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions import money_sum, money_total
+from tillflow.functions import money_total
 from tillflow.operators.summaries import mean
 
+
 def _priced():
     return F.col("option_price").isNotNull() & F.col("option_qty").isNotNull()
 
