@@ -10,93 +10,115 @@ from tillflow.plans.stages import OrderTables
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: first and last order date, latest card, real membership."""
     return customers.dim_customer(OrderTables(spark, root).silver_lines)
 
 
 def customer_daily_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue and running lifetime value per customer and active day."""
     return customers.customer_daily_ltv(OrderTables(spark, root).clean)
 
 
 def clv_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cumulative revenue per customer acquired so far."""
     return customers.clv_trend(OrderTables(spark, root).clean)
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and money scores 1 to 5 and a segment per customer."""
     return customers.rfm_segments(OrderTables(spark, root).clean)
 
 
 def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Days since last order, mean gap between order days and churn status per customer."""
     return customers.customer_churn_risk(OrderTables(spark, root).clean)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each monthly acquisition cohort active in each later month."""
     return customers.cohort_retention(OrderTables(spark, root).clean)
 
 
 def loyalty_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Members against non-members."""
     t = OrderTables(spark, root)
     return customers.loyalty_impact(marts.customer_metrics(t.enriched), customers.dim_customer(t.silver_lines))
 
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each customer places no order in the next 90 days."""
     return churn_model.churn_prediction(OrderTables(spark, root).clean)
 
 
 def weekly_sales_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, quantity and revenue per Monday-started week and brand."""
     return sales.weekly_sales_by_brand(OrderTables(spark, root).clean)
 
 
 def monthly_sales_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, quantity and revenue per month and store."""
     return sales.monthly_sales_by_location(OrderTables(spark, root).clean)
 
 
 def location_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders, order value and revenue rank per store."""
     return sales.location_ranking(OrderTables(spark, root).clean)
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Store dimension: trading dates, brand and customer counts."""
     return sales.dim_location(OrderTables(spark, root).clean)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """A gap-free calendar over the order dates, holidays from the landed calendar."""
     t = OrderTables(spark, root)
     return sales.dim_date(t.clean, t.silver_calendar)
 
 
 def order_net_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue, add-ons, discounts and net revenue per order."""
     t = OrderTables(spark, root)
     return options.order_net_revenue(t.clean, t.silver_options)
 
 
 def discount_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Discounted against full-price orders."""
     t = OrderTables(spark, root)
     return options.discount_effectiveness(options.order_net_revenue(t.clean, t.silver_options))
 
 
 def option_attach_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of lines sold with options and the option money per item name."""
     t = OrderTables(spark, root)
     return options.option_attach_rate(t.clean, t.silver_options)
 
 
 def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One silver line per order and line id: the newest."""
     return dedup.deduplicate_lines(OrderTables(spark, root).silver_lines)
 
 
 def approx_distinct_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct customers, orders and stores."""
     return sketches.approx_distinct_entities(OrderTables(spark, root).raw_lines)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch unit-price quantiles per category."""
     return sketches.approx_price_quantiles(OrderTables(spark, root).clean)
 
 
 def approx_customer_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch deciles of customer lifetime value."""
     return sketches.approx_customer_value_quantiles(marts.customer_metrics(OrderTables(spark, root).enriched))
 
 
 def menu_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each price each brand sold each item at, with its first and last date."""
     return sales.menu_price_history(OrderTables(spark, root).clean)
 
 
 def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, quantity and revenue by brand, UTC weekday and hour."""
     return sales.hourly_sales_profile(OrderTables(spark, root).silver_lines)

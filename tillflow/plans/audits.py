@@ -19,57 +19,70 @@ def _curated_inputs(t: OrderTables) -> dict[str, DataFrame]:
 
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each landed table."""
     t = OrderTables(spark, root)
     return audit.row_counts({RAW_LINES: t.raw_lines, RAW_OPTIONS: t.raw_options, RAW_CALENDAR: t.raw_calendar})
 
 
 def curated_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct full primary keys each keyed table can hold."""
     return audit.curated_row_counts(_curated_inputs(OrderTables(spark, root)))
 
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every primary key value held by more than one landed row, and whether those rows are identical."""
     return audit.key_violations(_curated_inputs(OrderTables(spark, root)))
 
 
 def order_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest parsed order time."""
     return audit.order_time_range(OrderTables(spark, root).silver_lines)
 
 
 def distinct_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct store ids and brand names as stored."""
     return audit.distinct_entities(OrderTables(spark, root).raw_lines)
 
 
 def top_brands(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 brand names with the most landed lines."""
     return audit.top_brands(OrderTables(spark, root).raw_lines)
 
 
 def top_brand_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 brand and store pairs with the most landed lines."""
     return audit.top_brand_locations(OrderTables(spark, root).raw_lines)
 
 
 def latest_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 newest landed lines, as a spot check."""
     return audit.latest_lines(OrderTables(spark, root).raw_lines)
 
 
 def non_numeric_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 50 price and quantity pairs that fail numeric conversion."""
     return audit.non_numeric_audit(OrderTables(spark, root).raw_lines)
 
 
 def stage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of clean lines, enriched lines and the item mart."""
     t = OrderTables(spark, root)
     return audit.stage_profile(t.clean, t.silver_calendar)
 
 
 def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Children, NULL keys and orphans for options to lines and lines to calendar."""
     t = OrderTables(spark, root)
     return audit.foreign_key_audit(t.clean, t.silver_options, t.silver_calendar)
 
 
 def currency_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, clean lines and clean revenue per currency code as written."""
     return audit.currency_audit(OrderTables(spark, root).silver_lines)
 
 
 def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of each gold table against the revenue of the lines it came from."""
     t = OrderTables(spark, root)
     gold = {
         "fact_orders": clean_ops.fact_orders(t.enriched),

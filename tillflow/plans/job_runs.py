@@ -22,33 +22,40 @@ REFRESHED_COLUMNS = ("line_id", "order_id", "customer_id", "brand", "price", "qt
 
 
 def snapshot_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the landed tables to bronze folders; returns the manifest."""
     return jobs.snapshot_to_bronze(spark, root, fresh_folder(spark, "bronze"))
 
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver tables; returns the manifest."""
     return jobs.build_silver(spark, root, fresh_folder(spark, "silver"))
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver, then the six gold tables from it; returns the gold manifest."""
     silver = fresh_folder(spark, "silver")
     jobs.build_silver(spark, root, silver)
     return jobs.build_gold(spark, silver, fresh_folder(spark, "gold"))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Silver then gold; returns both manifests."""
     return jobs.full_refresh(spark, root, fresh_folder(spark, "silver"), fresh_folder(spark, "gold"))
 
 
 def curated_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write keyed tables and violation tables; returns key statistics."""
     return jobs.curated_load(spark, root, fresh_folder(spark, "curated"))
 
 
 def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landing tables to raw store tables; returns rows appended."""
     inputs = {name: read_raw(spark, root, name) for name in RAW_TABLES}
     return jobs.ingest_landing_files(spark, inputs, fresh_folder(spark, "raw-store"))
 
 
 def silver_date_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver, then replace one month's line partitions; returns the table."""
     silver = fresh_folder(spark, "silver")
     jobs.build_silver(spark, root, silver)
     refreshed = jobs.refresh_silver_dates(spark, root, f"{silver}/order_items", REFRESH_FROM, REFRESH_TO)

@@ -19,12 +19,14 @@ LINE_FILE = f"{RAW_LINES}.parquet"
 
 
 def streaming_line_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed lines into a date-partitioned silver table; returns it."""
     configure(spark)
     work = fresh_folder(spark, "stream-ingest")
     return line_ingest.ingest_available(spark, root, f"{work}/silver_lines", f"{work}/checkpoint", LINE_FILE)
 
 
 def streaming_daily_brand_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stream running daily totals per brand; returns the current totals."""
     configure(spark)
     work = fresh_folder(spark, "stream-daily")
     return daily_brand_sales.run_daily_brand_sales(
@@ -33,6 +35,7 @@ def streaming_daily_brand_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream only the first arriving copy of each order line; returns the rows passed."""
     configure(spark)
     work = fresh_folder(spark, "stream-dedup")
     return line_dedup.run_line_dedup(spark, root, f"{work}/lines", f"{work}/checkpoint", LINE_FILE)
