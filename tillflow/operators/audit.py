@@ -22,6 +22,7 @@ from tillflow.functions import (
     plain_decimal,
     plain_int,
 )
+from tillflow.functions.scalars import fact
 from tillflow.operators.clean import COMPLETE_LINE_COLUMNS
 
 # Key parts of the curated order-line and option tables; the calendar's key
@@ -293,11 +294,11 @@ def gold_revenue_reconciliation(
 ) -> DataFrame:
     """Totals of each gold table against the revenue of the lines it came from.
 
-    The expected revenues are one-row aggregates used as scalar subqueries.
+    The expected revenues are one-row aggregates computed once.
     ``customer_metrics`` has no quantity column, so its quantity is NULL.
     """
-    enriched_revenue = enriched.agg(money_total("line_revenue")).scalar()
-    clean_revenue = clean.agg(money_total("line_revenue")).scalar()
+    enriched_revenue = fact(enriched.agg(money_total("line_revenue")))
+    clean_revenue = fact(clean.agg(money_total("line_revenue")))
     frames = []
     for name, df in gold.items():
         qty_col, money_col = GOLD_MEASURES[name]

@@ -34,42 +34,73 @@ FEATURES = (
 )
 
 
-def churn_features(lines: DataFrame, cutoff: Column, horizon: int = 90) -> DataFrame:
-    """Per customer with a line on or before ``cutoff``: features from those
-    lines only, plus ``active_next`` = ordered in (cutoff, cutoff + horizon]."""
+def churn_features(lines: DataFrame, cutoffs: dict[str, Column], horizon: int = 90) -> DataFrame:
+    """Per customer and for each named cut-off: features from the lines on or
+    before it, and ``<name>_active_next`` = ordered in (cutoff, cutoff +
+    horizon].
+
+    Lines are first reduced to orders, then to customer-days (orders and
+    revenue per day), and the customer row sums those, so every step is a
+    partial aggregation over a smaller table and no distinct count forces
+    Spark to replicate the lines.  An order counts once per day it has lines.
+    """
     d = F.col("order_date")
-    seen = d <= cutoff
-
-    def within(days: int) -> Column:
-        return seen & (d > F.date_sub(cutoff, days))
-
-    per = lines.groupBy("customer_id").agg(
-        F.max(F.when(seen, d)).alias("last"),
-        F.min(F.when(seen, d)).alias("first"),
-        F.count_distinct(F.when(seen, d)).alias("order_days"),
-        F.count_distinct(F.when(seen, F.col("order_id"))).alias("orders"),
-        F.sum(F.when(seen, F.col("line_revenue"))).cast("double").alias("revenue"),
-        F.count_distinct(F.when(within(30), F.col("order_id"))).alias("orders_last_30"),
-        F.count_distinct(F.when(within(90), F.col("order_id"))).alias("orders_last_90"),
-        F.max((d > cutoff) & (d <= F.date_add(cutoff, horizon))).alias("active_next"),
+    days = (
+        lines.groupBy("customer_id", "order_id", "order_date")
+        .agg(F.sum("line_revenue").alias("revenue"))
+        .groupBy("customer_id", "order_date")
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.sum("revenue").cast("double").alias("revenue"),
+        )
     )
-    per = per.where(F.col("last").isNotNull())
-    recency = F.datediff(cutoff, F.col("last")).cast("double")
-    tenure = F.datediff(cutoff, F.col("first")).cast("double")
-    span = F.datediff(F.col("last"), F.col("first")).cast("double")
-    mean_gap = F.when(F.col("order_days") > 1, span / (F.col("order_days") - 1)).otherwise(tenure + 1.0)
-    return per.select(
+    aggs = []
+    for name, cutoff in cutoffs.items():
+        seen = d <= cutoff
+
+        def within(days_back: int, seen=seen, cutoff=cutoff) -> Column:
+            return seen & (d > F.date_sub(cutoff, days_back))
+
+        aggs += [
+            F.max(cutoff).alias(f"{name}_cutoff"),
+            F.max(F.when(seen, d)).alias(f"{name}_last"),
+            F.min(F.when(seen, d)).alias(f"{name}_first"),
+            F.count(F.when(seen, d)).alias(f"{name}_order_days"),
+            F.sum(F.when(seen, F.col("orders"))).alias(f"{name}_orders"),
+            F.sum(F.when(seen, F.col("revenue"))).alias(f"{name}_revenue"),
+            F.sum(F.when(within(30), F.col("orders"))).alias(f"{name}_orders_last_30"),
+            F.sum(F.when(within(90), F.col("orders"))).alias(f"{name}_orders_last_90"),
+            F.max((d > cutoff) & (d <= F.date_add(cutoff, horizon))).alias(f"{name}_active_next"),
+        ]
+    return days.groupBy("customer_id").agg(*aggs)
+
+
+def features_at(per: DataFrame, name: str) -> DataFrame:
+    """The model's feature columns for one cut-off, for customers with a line
+    on or before it.  The cut-off date is read from the table itself, so no
+    later pass re-evaluates it from the lines."""
+
+    def c(field: str) -> Column:
+        return F.col(f"{name}_{field}")
+
+    rows = per.where(c("last").isNotNull())
+    cutoff = c("cutoff")
+    recency = F.datediff(cutoff, c("last")).cast("double")
+    tenure = F.datediff(cutoff, c("first")).cast("double")
+    span = F.datediff(c("last"), c("first")).cast("double")
+    mean_gap = F.when(c("order_days") > 1, span / (c("order_days") - 1)).otherwise(tenure + 1.0)
+    return rows.select(
         "customer_id",
         recency.alias("recency_days"),
         tenure.alias("tenure_days"),
-        F.log1p(F.col("order_days").cast("double")).alias("log_order_days"),
-        F.log1p(F.col("orders").cast("double")).alias("log_orders"),
-        F.log1p(F.greatest(F.coalesce(F.col("revenue"), F.lit(0.0)), F.lit(0.0))).alias("log_revenue"),
-        F.col("orders_last_30").cast("double").alias("orders_last_30"),
-        F.col("orders_last_90").cast("double").alias("orders_last_90"),
+        F.log1p(c("order_days").cast("double")).alias("log_order_days"),
+        F.log1p(c("orders").cast("double")).alias("log_orders"),
+        F.log1p(F.greatest(F.coalesce(c("revenue"), F.lit(0.0)), F.lit(0.0))).alias("log_revenue"),
+        F.coalesce(c("orders_last_30"), F.lit(0)).cast("double").alias("orders_last_30"),
+        F.coalesce(c("orders_last_90"), F.lit(0)).cast("double").alias("orders_last_90"),
         mean_gap.alias("mean_gap_days"),
         (recency / (mean_gap + 1.0)).alias("gap_ratio"),
-        F.coalesce(F.col("active_next"), F.lit(False)).alias("active_next"),
+        F.coalesce(c("active_next"), F.lit(False)).alias("active_next"),
     )
 
 
@@ -81,18 +112,17 @@ def churn_prediction(clean: DataFrame, horizon: int = 90, max_iter: int = 100) -
     as_of = as_of_date(lines)
     t1 = F.date_sub(as_of, horizon)
     t0 = F.date_sub(t1, horizon)
-    train = cut_lineage(
-        churn_features(lines, t0, horizon).withColumn("label", (~F.col("active_next")).cast("double"))
-    )
+    per = cut_lineage(churn_features(lines, {"train": t0, "score": t1}, horizon))
+    train = features_at(per, "train").withColumn("label", (~F.col("active_next")).cast("double"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(maxIter=max_iter, regParam=0.001, elasticNetParam=0.0),
+            LogisticRegression(maxIter=max_iter, regParam=0.001, elasticNetParam=0.0, tol=1e-5),
         ]
     )
     model = pipeline.fit(train)
-    scored = churn_features(lines, t1, horizon)
+    scored = features_at(per, "score")
     return scored.select("customer_id", churn_probability(model).alias("churn_probability"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import MONEY, money_sum, money_total
+from tillflow.functions.scalars import fact
 from tillflow.operators.quantiles import discrete_percentiles
 from tillflow.operators.summaries import mean
 from tillflow.session import cut_lineage
@@ -25,8 +26,8 @@ def dated_customer_lines(clean: DataFrame) -> DataFrame:
 
 
 def as_of_date(lines: DataFrame) -> Column:
-    """The latest order date of ``lines``, as a scalar subquery."""
-    return lines.agg(F.max("order_date")).scalar()
+    """The latest order date of ``lines``, computed once, as a literal."""
+    return fact(lines.agg(F.max("order_date")))
 
 
 def dim_customer(silver_lines: DataFrame) -> DataFrame:
@@ -117,9 +118,9 @@ RFM_CUTS = (0.2, 0.4, 0.6, 0.8)
 
 def _cut_points(measures: DataFrame, column: str) -> Column:
     """The discrete quintile cut points of a measure, as a sorted array
-    scalar subquery (four values)."""
+    literal (four values)."""
     cuts = discrete_percentiles(measures, column, RFM_CUTS)
-    return cuts.agg(F.array_sort(F.collect_list(F.col(column)))).scalar()
+    return fact(cuts.agg(F.array_sort(F.collect_list(F.col(column)))))
 
 
 def _exceeded(value: Column, cuts: Column) -> Column:

@@ -1,9 +1,9 @@
 """What the dashboard pages compute from the gold marts.
 
 Each page loads a mart, derives a few columns and shows figures and charts.
-These functions are those derivations as Spark plans: scalar facts such as
-"the latest date in the data" or "the median price" are one-row aggregates
-used as scalar subqueries, never values pulled to the driver.
+These functions are those derivations as Spark plans.  Scalar facts such as
+"the latest date in the data" or "the median price" are one-row aggregates,
+computed once and embedded as literals.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
 from tillflow.functions import MONEY
+from tillflow.functions.scalars import fact
 from tillflow.operators.quantiles import exact_percentiles, positions
 from tillflow.operators.summaries import (
     box_stats,
@@ -60,7 +61,7 @@ def safe_sales_summary(sales_summary: DataFrame) -> DataFrame:
 def brand_recency(sales_summary: DataFrame) -> DataFrame:
     """Each brand's last order date and days from it to the latest date in
     the data (NULL-brand rows count toward that latest date)."""
-    as_of = sales_summary.agg(F.max("order_date")).scalar()
+    as_of = fact(sales_summary.agg(F.max("order_date")))
     last = (
         sales_summary.where(F.col("brand").isNotNull())
         .groupBy("brand")
@@ -90,8 +91,8 @@ def below_median_price_flag(item_performance: DataFrame) -> DataFrame:
 
     ``avg_price`` is revenue over quantity as a double; a zero quantity gives
     +infinity or -infinity with the sign of the revenue, and NULL when the
-    revenue is zero too.  The median is exact (see ``exact_percentiles``) and
-    enters the plan as a scalar subquery.
+    revenue is zero too.  The median is exact (see ``exact_percentiles``),
+    computed once and embedded in the plan as a literal.
     """
     revenue = F.col("total_revenue").cast("double")
     qty = F.col("total_quantity_sold")
@@ -101,7 +102,7 @@ def below_median_price_flag(item_performance: DataFrame) -> DataFrame:
         .when(revenue < 0, F.lit(float("-inf")))
     )
     priced = item_performance.withColumn("avg_price", avg_price)
-    median = exact_percentiles(priced, "avg_price", [0.5]).select("avg_price").scalar()
+    median = fact(exact_percentiles(priced, "avg_price", [0.5]).select("avg_price"))
     flag = F.when(F.col("avg_price") < median, F.lit("Yes")).otherwise(F.lit("No"))
     return priced.withColumn("discount_applied", flag)
 

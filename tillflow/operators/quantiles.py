@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillflow.functions.scalars import fact
 from tillflow.session import cut_lineage
 
 _DEC = "decimal(38,0)"
@@ -225,7 +226,7 @@ def positions(df: DataFrame, value: str, buckets: int = 256) -> DataFrame:
     spans = rank_spans(df.select(value), value, (), buckets).select(
         F.col(value).alias("_v"), F.col("start").alias("_start")
     )
-    non_null = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    non_null = fact(df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1))))
     joined = df.join(spans, df[value] == spans["_v"], "left")
     return joined.select(
         *[df[c] for c in df.columns],

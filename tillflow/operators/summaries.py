@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.scalars import facts
 from tillflow.operators.quantiles import exact_percentiles
 
 
@@ -33,12 +34,12 @@ def total(c: Column | str, zero: Column | None = None) -> Column:
 def one_row(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side.
 
-    Every input must be a global aggregate (exactly one row); the others
-    become scalar subqueries of the first, which Spark evaluates once each.
+    Every input must be a global aggregate (exactly one row).  The others are
+    computed once each and added to the first as literals.
     """
     cols = [F.col(c) for c in first.columns]
     for df in others:
-        cols += [df.select(c).scalar().alias(c) for c in df.columns]
+        cols += list(facts(df).values())
     return first.select(*cols)
 
 
@@ -50,8 +51,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     """
     by = list(by)
     data = df.select(*by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo = data.agg(F.min("x")).scalar()
-    hi = data.agg(F.max("x")).scalar()
+    bounds = facts(data.agg(F.min("x").alias("lo"), F.max("x").alias("hi")))
+    lo, hi = bounds["lo"], bounds["hi"]
     width = hi - lo
     raw_bin = F.least(F.floor((F.col("x") - lo) * bins / width), F.lit(bins - 1))
     binned = data.withColumn("bin", F.when(hi == lo, F.lit(0)).otherwise(raw_bin).cast("int"))
@@ -86,12 +87,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
             cond = cond & F.col(k).eqNullSafe(F.col(f"_key{i}"))
         joined = data.join(keyed, cond).select(*by, "x", "q1", "median", "q3")
     else:
-        joined = data.select(
-            "x",
-            quartiles.select("q1").scalar().alias("q1"),
-            quartiles.select("median").scalar().alias("median"),
-            quartiles.select("q3").scalar().alias("q3"),
-        )
+        q = facts(quartiles)
+        joined = data.select("x", q["q1"], q["median"], q["q3"])
     iqr = F.col("q3") - F.col("q1")
     lower = F.col("q1") - 1.5 * iqr
     upper = F.col("q3") + 1.5 * iqr

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import audit, marts
 from tillflow.operators import clean as clean_ops
 from tillflow.plans.stages import OrderTables
+from tillflow.session import stage
 from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS
 
 
@@ -84,12 +85,14 @@ def currency_audit(spark: SparkSession, root: str) -> DataFrame:
 def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Totals of each gold table against the revenue of the lines it came from."""
     t = OrderTables(spark, root)
+    clean = stage(t.clean, "clean-lines")
+    enriched = clean_ops.enrich_with_calendar(clean, t.silver_calendar)
     gold = {
-        "fact_orders": clean_ops.fact_orders(t.enriched),
-        "sales_summary": marts.sales_summary(t.enriched),
-        "customer_metrics": marts.customer_metrics(t.enriched),
-        "weekly_trends": marts.weekly_trends(t.enriched),
-        "holiday_vs_nonholiday": marts.holiday_vs_nonholiday(t.enriched),
-        "item_performance": marts.item_performance(t.clean),
+        "fact_orders": clean_ops.fact_orders(enriched),
+        "sales_summary": marts.sales_summary(enriched),
+        "customer_metrics": marts.customer_metrics(enriched),
+        "weekly_trends": marts.weekly_trends(enriched),
+        "holiday_vs_nonholiday": marts.holiday_vs_nonholiday(enriched),
+        "item_performance": marts.item_performance(clean),
     }
-    return audit.gold_revenue_reconciliation(gold, t.enriched, t.clean)
+    return audit.gold_revenue_reconciliation(gold, enriched, clean)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dashboards as dash
 from tillflow.operators import marts
+from tillflow.operators import clean as clean_ops
 from tillflow.plans.stages import OrderTables
+from tillflow.session import stage
 
 
 def _sales_summary(t: OrderTables) -> DataFrame:
@@ -72,7 +74,11 @@ def weekly_brand_series(spark: SparkSession, root: str) -> DataFrame:
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     """Home page figures."""
     t = OrderTables(spark, root)
-    return dash.kpi_overview(_sales_summary(t), _customer_metrics(t), _item_performance(t))
+    clean = stage(t.clean, "clean-lines")
+    enriched = clean_ops.enrich_with_calendar(clean, t.silver_calendar)
+    return dash.kpi_overview(
+        marts.sales_summary(enriched), marts.customer_metrics(enriched), marts.item_performance(clean)
+    )
 
 
 def kpi_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and read it back.
+
+    For line-level data read by several passes: the parsing runs once, and
+    each later pass reads only the columns it needs from compressed
+    columnar files.  Smaller intermediates use :func:`cut_lineage`.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

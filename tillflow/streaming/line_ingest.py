@@ -10,11 +10,16 @@ table exactly once; late lines simply land in their own date folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators.conform import silver_order_items
 from tillflow.streaming.sources import raw_line_stream, run_to_end
 
 
+# Tasks one day's lines are spread over within a micro-batch.
+DATE_SPREAD = 8
+
+
 def silver_line_stream(raw: DataFrame) -> DataFrame:
     return silver_order_items(raw)
 
@@ -33,6 +38,7 @@ def start_line_ingest(
     raw = raw_line_stream(spark, source_dir, file_filter, max_files_per_trigger)
     writer = (
         silver_line_stream(raw)
+        .repartition("order_date", F.pmod(F.xxhash64("line_id"), F.lit(DATE_SPREAD)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("order_date")
