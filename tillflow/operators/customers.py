@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.functions import MONEY, money_sum, money_total
-from tillflow.functions.scalars import fact
+from tillflow.functions.scalars import fact, facts
 from tillflow.operators.quantiles import discrete_percentiles
 from tillflow.operators.summaries import mean
 from tillflow.session import cut_lineage
@@ -116,11 +117,36 @@ def customer_rfm_measures(clean: DataFrame) -> DataFrame:
 RFM_CUTS = (0.2, 0.4, 0.6, 0.8)
 
 
-def _cut_points(measures: DataFrame, column: str) -> Column:
-    """The discrete quintile cut points of a measure, as a sorted array
-    literal (four values)."""
-    cuts = discrete_percentiles(measures, column, RFM_CUTS)
-    return fact(cuts.agg(F.array_sort(F.collect_list(F.col(column)))))
+RFM_MEASURES = ("recency_days", "frequency", "monetary")
+
+
+def _cut_points(measures: DataFrame) -> dict[str, Column]:
+    """The discrete quintile cut points of each measure, as sorted array
+    literals (four values each).  The three measures are ranked in one pass:
+    unpivoted into (measure, value) rows and grouped by measure.  Values are
+    ranked as doubles, which keeps their order; each cut is cast back to
+    its measure's type."""
+    long = measures.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                    for m in RFM_MEASURES
+                ]
+            )
+        ).alias("mv")
+    ).select("mv.measure", "mv.value")
+    cuts = discrete_percentiles(long, "value", RFM_CUTS, ["measure"])
+    types = {f.name: f.dataType for f in measures.schema.fields}
+    per_measure = cuts.groupBy().agg(
+        *[
+            F.array_sort(F.collect_list(F.when(F.col("measure") == m, F.col("value")))).cast(
+                ArrayType(types[m])
+            ).alias(m)
+            for m in RFM_MEASURES
+        ]
+    )
+    return facts(per_measure)
 
 
 def _exceeded(value: Column, cuts: Column) -> Column:
@@ -136,9 +162,10 @@ def rfm_segments(clean: DataFrame) -> DataFrame:
     """Score recency, frequency and money 1 to 5 against quintile cut points
     over all customers, and name a segment (first match wins)."""
     measures = cut_lineage(customer_rfm_measures(clean))
-    r = 5 - _exceeded(F.col("recency_days"), _cut_points(measures, "recency_days"))
-    f = 1 + _exceeded(F.col("frequency"), _cut_points(measures, "frequency"))
-    m = 1 + _exceeded(F.col("monetary"), _cut_points(measures, "monetary"))
+    cuts = _cut_points(measures)
+    r = 5 - _exceeded(F.col("recency_days"), cuts["recency_days"])
+    f = 1 + _exceeded(F.col("frequency"), cuts["frequency"])
+    m = 1 + _exceeded(F.col("monetary"), cuts["monetary"])
     scored = measures.select(
         "customer_id",
         "recency_days",

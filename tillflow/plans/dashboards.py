@@ -9,7 +9,7 @@ from tillflow.operators import dashboards as dash
 from tillflow.operators import marts
 from tillflow.operators import clean as clean_ops
 from tillflow.plans.stages import OrderTables
-from tillflow.session import stage
+from tillflow.session import cut_lineage, stage
 
 
 def _sales_summary(t: OrderTables) -> DataFrame:
@@ -24,16 +24,21 @@ def _item_performance(t: OrderTables) -> DataFrame:
     return marts.item_performance(t.clean)
 
 
+# The labelled customers, brand recency and flagged items feed charts that
+# read them in several passes (bounds, then bins; quartiles, then whiskers),
+# so each is checkpointed once: one row per customer, brand or item.
+
+
 def _with_status(t: OrderTables) -> DataFrame:
-    return dash.loyalty_status_fallback(_customer_metrics(t))
+    return cut_lineage(dash.loyalty_status_fallback(_customer_metrics(t)))
 
 
 def _recency(t: OrderTables) -> DataFrame:
-    return dash.brand_recency(_sales_summary(t))
+    return cut_lineage(dash.brand_recency(_sales_summary(t)))
 
 
 def _flagged(t: OrderTables) -> DataFrame:
-    return dash.below_median_price_flag(_item_performance(t))
+    return cut_lineage(dash.below_median_price_flag(_item_performance(t)))
 
 
 def safe_sales_summary(spark: SparkSession, root: str) -> DataFrame:
