@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import clean as clean_ops
 from tillflow.operators import conform, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
-from tillflow.session import configure
+from tillflow.session import configure, stage
 from tillflow.sources import sinks
 from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, RAW_TABLES, read_raw
 
@@ -182,11 +182,14 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
     key, so reruns pick the same one).  ``<name>_violations`` holds every
     row whose key has a NULL part or is held by more than one row.  The
     counts are observed while writing; the per-key aggregation is combined
-    map-side, so a heavily repeated key is reduced inside each task.
+    map-side, so a heavily repeated key is reduced inside each task.  Each
+    landed table is typed once into a staged Parquet table that the keyed
+    table and the violations both read.
     """
     configure(spark)
     stats = []
-    for name, typed in silver_frames(spark, raw_root).items():
+    for name, parsed in silver_frames(spark, raw_root).items():
+        typed = stage(parsed, f"typed-{name}")
         keys = _curated_keys(name)
         full = F.lit(True)
         for k in keys:
