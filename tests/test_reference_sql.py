@@ -36,6 +36,7 @@ AUDITS = [
     "foreign_key_audit",
     "key_violations",
     "currency_audit",
+    "void_and_correction_audit",
 ]
 DASHBOARDS = [
     "safe_sales_summary",
@@ -77,6 +78,7 @@ ANALYTICS = [
     "option_attach_rate",
     "menu_price_history",
     "hourly_sales_profile",
+    "option_popularity",
 ]
 JOBS = [
     "snapshot_to_bronze",

@@ -246,3 +246,22 @@ WHERE order_ts IS NOT NULL AND menu_item_id IS NOT NULL AND item_name IS NOT NUL
   AND category IS NOT NULL AND price IS NOT NULL AND qty IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+OPTION_POPULARITY_SQL = MART_CTES + """,
+carried AS (
+    SELECT o.* FROM silver_options o
+    WHERE o.option_name IS NOT NULL
+      AND EXISTS (SELECT 1 FROM clean c WHERE c.order_id = o.order_id AND c.line_id = o.line_id)
+),
+per_option AS (
+    SELECT option_group, option_name, count(DISTINCT (order_id, line_id)) AS lines,
+           CAST(coalesce(sum(option_price * option_qty), 0) AS DECIMAL(31,2)) AS option_value
+    FROM carried GROUP BY option_group, option_name
+),
+per_group AS (
+    SELECT option_group, count(DISTINCT (order_id, line_id)) AS group_lines FROM carried GROUP BY option_group
+)
+SELECT p.option_group, p.option_name, CAST(p.lines AS BIGINT) AS lines,
+       p.lines / g.group_lines AS group_share, p.option_value
+FROM per_option p JOIN per_group g ON p.option_group IS NOT DISTINCT FROM g.option_group
+"""

@@ -317,3 +317,39 @@ def gold_revenue_reconciliation(
             .withColumn("matches", F.col("total_revenue") == F.col("expected_revenue"))
         )
     return _union_all(frames)
+
+
+def void_and_correction_audit(silver_lines: DataFrame) -> DataFrame:
+    """Per store and order month: lines, void lines (complete lines with zero
+    or negative quantity), the revenue they move, and corrected keys (order
+    lines re-sent with a different quantity).
+
+    A re-sent line keeps its order time, so it falls in the month of its
+    original and both levels group by the same keys.
+    """
+    complete = F.lit(True)
+    for c in COMPLETE_LINE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    void = complete & (F.col("qty") <= 0)
+    lines = silver_lines.withColumn("month", F.trunc("order_date", "month"))
+    base = lines.groupBy("location_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(void).alias("void_lines"),
+        money_total(F.when(void, F.col("price") * F.col("qty"))).alias("void_revenue"),
+    )
+    keyed = lines.where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
+    corrected = (
+        keyed.groupBy("location_id", "month", "order_id", "line_id")
+        .agg(F.count_distinct("qty").alias("quantities"))
+        .groupBy(F.col("location_id").alias("_location"), F.col("month").alias("_month"))
+        .agg(F.count_if(F.col("quantities") > 1).alias("corrected_keys"))
+    )
+    on = F.col("location_id").eqNullSafe(F.col("_location")) & F.col("month").eqNullSafe(F.col("_month"))
+    return base.join(corrected, on, "left").select(
+        "location_id",
+        "month",
+        "lines",
+        "void_lines",
+        "void_revenue",
+        F.coalesce(F.col("corrected_keys"), F.lit(0)).alias("corrected_keys"),
+    )

@@ -112,3 +112,29 @@ SELECT s.currency, CAST(count(*) AS BIGINT) AS lines,
             THEN price * qty END), 0) AS DECIMAL(31,2)) AS revenue
 FROM silver_lines s GROUP BY s.currency
 """
+
+VOID_AND_CORRECTION_AUDIT_SQL = LAYER_CTES + """,
+lines AS (
+    SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month,
+           menu_item_id IS NOT NULL AND item_name IS NOT NULL AND category IS NOT NULL
+           AND price IS NOT NULL AND qty IS NOT NULL AND qty <= 0 AS is_void
+    FROM silver_lines
+),
+base AS (
+    SELECT location_id, month, CAST(count(*) AS BIGINT) AS lines,
+           CAST(count(*) FILTER (WHERE is_void) AS BIGINT) AS void_lines,
+           CAST(coalesce(sum(price * qty) FILTER (WHERE is_void), 0) AS DECIMAL(31,2)) AS void_revenue
+    FROM lines GROUP BY location_id, month
+),
+corrected AS (
+    SELECT location_id, month, count(*) FILTER (WHERE quantities > 1) AS corrected_keys
+    FROM (SELECT location_id, month, order_id, line_id, count(DISTINCT qty) AS quantities
+          FROM lines WHERE order_id IS NOT NULL AND line_id IS NOT NULL
+          GROUP BY location_id, month, order_id, line_id)
+    GROUP BY location_id, month
+)
+SELECT b.location_id, b.month, b.lines, b.void_lines, b.void_revenue,
+       CAST(coalesce(c.corrected_keys, 0) AS BIGINT) AS corrected_keys
+FROM base b LEFT JOIN corrected c
+  ON b.location_id IS NOT DISTINCT FROM c.location_id AND b.month IS NOT DISTINCT FROM c.month
+"""

@@ -87,3 +87,30 @@ def option_attach_rate(clean: DataFrame, silver_options: DataFrame) -> DataFrame
         (F.col("lines_with_options") / F.col("lines")).alias("attach_rate"),
         "option_value",
     )
+
+
+def option_popularity(clean: DataFrame, silver_options: DataFrame) -> DataFrame:
+    """Per option group and option name, over options of clean lines: the
+    order lines carrying it, its share of the lines carrying any option of
+    its group, and the option money (discounts negative).
+
+    Clean lines are reduced to their distinct (order, line) keys before the
+    join, so a repeated line does not multiply its options.
+    """
+    keys = clean.select("order_id", "line_id").where(F.col("order_id").isNotNull()).distinct()
+    carried = silver_options.where(F.col("option_name").isNotNull()).join(keys, ["order_id", "line_id"], "left_semi")
+    per_option = carried.groupBy("option_group", "option_name").agg(
+        F.count_distinct("order_id", "line_id").alias("lines"),
+        money_total(F.when(_priced(), _worth())).alias("option_value"),
+    )
+    per_group = carried.groupBy(F.col("option_group").alias("_group")).agg(
+        F.count_distinct("order_id", "line_id").alias("group_lines")
+    )
+    joined = per_option.join(per_group, F.col("option_group").eqNullSafe(F.col("_group")))
+    return joined.select(
+        "option_group",
+        "option_name",
+        "lines",
+        (F.col("lines") / F.col("group_lines")).alias("group_share"),
+        "option_value",
+    )

@@ -122,3 +122,9 @@ def menu_price_history(spark: SparkSession, root: str) -> DataFrame:
 def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
     """Orders, quantity and revenue by brand, UTC weekday and hour."""
     return sales.hourly_sales_profile(OrderTables(spark, root).silver_lines)
+
+
+def option_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Lines carrying each option, its share within its group and its money."""
+    t = OrderTables(spark, root)
+    return options.option_popularity(t.clean, t.silver_options)

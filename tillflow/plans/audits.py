@@ -96,3 +96,8 @@ def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "item_performance": marts.item_performance(clean),
     }
     return audit.gold_revenue_reconciliation(gold, enriched, clean)
+
+
+def void_and_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Void lines, the revenue they move and corrected order lines per store and month."""
+    return audit.void_and_correction_audit(OrderTables(spark, root).silver_lines)
