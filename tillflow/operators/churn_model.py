@@ -18,7 +18,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.customers import as_of_date, dated_customer_lines
+from tillflow.functions.scalars import fact
+from tillflow.operators.customers import dated_customer_lines
 from tillflow.session import cut_lineage
 
 FEATURES = (
@@ -34,18 +35,14 @@ FEATURES = (
 )
 
 
-def churn_features(lines: DataFrame, cutoffs: dict[str, Column], horizon: int = 90) -> DataFrame:
-    """Per customer and for each named cut-off: features from the lines on or
-    before it, and ``<name>_active_next`` = ordered in (cutoff, cutoff +
-    horizon].
+def customer_days(lines: DataFrame) -> DataFrame:
+    """Orders and revenue per customer and order day.
 
-    Lines are first reduced to orders, then to customer-days (orders and
-    revenue per day), and the customer row sums those, so every step is a
-    partial aggregation over a smaller table and no distinct count forces
-    Spark to replicate the lines.  An order counts once per day it has lines.
+    Lines are first reduced to orders, then to customer-days, each a partial
+    aggregation over a smaller table; no distinct count makes Spark replicate
+    the lines.  An order counts once per day it has lines.
     """
-    d = F.col("order_date")
-    days = (
+    return (
         lines.groupBy("customer_id", "order_id", "order_date")
         .agg(F.sum("line_revenue").alias("revenue"))
         .groupBy("customer_id", "order_date")
@@ -54,6 +51,13 @@ def churn_features(lines: DataFrame, cutoffs: dict[str, Column], horizon: int =
             F.sum("revenue").cast("double").alias("revenue"),
         )
     )
+
+
+def churn_features(days: DataFrame, cutoffs: dict[str, Column], horizon: int = 90) -> DataFrame:
+    """Per customer and for each named cut-off, from the customer-day table:
+    features from the days on or before it, and ``<name>_active_next`` =
+    ordered in (cutoff, cutoff + horizon]."""
+    d = F.col("order_date")
     aggs = []
     for name, cutoff in cutoffs.items():
         seen = d <= cutoff
@@ -109,10 +113,11 @@ def churn_prediction(clean: DataFrame, horizon: int = 90, max_iter: int = 100) -
     on or before ``as_of - horizon``, from a model trained one horizon
     earlier.  Raises when the training window holds no customers."""
     lines = dated_customer_lines(clean).select("customer_id", "order_id", "order_date", "line_revenue")
-    as_of = as_of_date(lines)
+    days = cut_lineage(customer_days(lines))
+    as_of = fact(days.agg(F.max("order_date")))
     t1 = F.date_sub(as_of, horizon)
     t0 = F.date_sub(t1, horizon)
-    per = cut_lineage(churn_features(lines, {"train": t0, "score": t1}, horizon))
+    per = cut_lineage(churn_features(days, {"train": t0, "score": t1}, horizon))
     train = features_at(per, "train").withColumn("label", (~F.col("active_next")).cast("double"))
     pipeline = Pipeline(
         stages=[

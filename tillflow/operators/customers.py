@@ -26,11 +26,6 @@ def dated_customer_lines(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
 
-def as_of_date(lines: DataFrame) -> Column:
-    """The latest order date of ``lines``, computed once, as a literal."""
-    return fact(lines.agg(F.max("order_date")))
-
-
 def dim_customer(silver_lines: DataFrame) -> DataFrame:
     """First and last order date, latest loyalty card and real membership.
 
@@ -98,14 +93,21 @@ def clv_trend(clean: DataFrame) -> DataFrame:
 
 def customer_rfm_measures(clean: DataFrame) -> DataFrame:
     """Recency (days to the latest date in the data), frequency (distinct
-    orders) and monetary value (revenue) per customer."""
-    lines = dated_customer_lines(clean)
-    as_of = as_of_date(lines)
-    per = lines.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        money_sum("line_revenue").alias("monetary"),
+    orders) and monetary value (revenue) per customer.
+
+    The per-customer table is checkpointed and the latest date is read from
+    it, so the lines are aggregated once and not scanned again for the date.
+    """
+    per = cut_lineage(
+        dated_customer_lines(clean)
+        .groupBy("customer_id")
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_id").alias("frequency"),
+            money_sum("line_revenue").alias("monetary"),
+        )
     )
+    as_of = fact(per.agg(F.max("last_order_date")))
     return per.select(
         "customer_id",
         F.datediff(as_of, F.col("last_order_date")).alias("recency_days"),
@@ -161,7 +163,7 @@ def _exceeded(value: Column, cuts: Column) -> Column:
 def rfm_segments(clean: DataFrame) -> DataFrame:
     """Score recency, frequency and money 1 to 5 against quintile cut points
     over all customers, and name a segment (first match wins)."""
-    measures = cut_lineage(customer_rfm_measures(clean))
+    measures = customer_rfm_measures(clean)
     cuts = _cut_points(measures)
     r = 5 - _exceeded(F.col("recency_days"), cuts["recency_days"])
     f = 1 + _exceeded(F.col("frequency"), cuts["frequency"])
@@ -190,13 +192,16 @@ def customer_churn_risk(clean: DataFrame, active_days: int = 45, at_risk_days: i
     """Days since the last order, mean gap between order days and a status:
     ``active`` up to ``active_days``, ``at_risk`` up to ``at_risk_days``,
     else ``churned``."""
-    lines = dated_customer_lines(clean)
-    as_of = as_of_date(lines)
-    per = lines.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_date").alias("order_days"),
+    per = cut_lineage(
+        dated_customer_lines(clean)
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_date").alias("order_days"),
+        )
     )
+    as_of = fact(per.agg(F.max("last_order_date")))
     days = F.datediff(as_of, F.col("last_order_date"))
     gap = F.when(
         F.col("order_days") > 1,
