@@ -76,7 +76,7 @@ def build_silver(spark: SparkSession, raw_root: str, silver_root: str) -> DataFr
         (
             "order_items",
             sinks.overwrite_partitioned(
-                frames["order_items"], _path(silver_root, "order_items"), ["order_date"], spread=["line_id"]
+                frames["order_items"], _path(silver_root, "order_items"), ["order_date"]
             ),
         ),
         ("order_item_options", sinks.overwrite_parquet(frames["order_item_options"], _path(silver_root, "order_item_options"))),
@@ -101,7 +101,7 @@ def refresh_silver_dates(
     configure(spark)
     silver = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
     in_range = silver.where(F.col("order_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
-    sinks.replace_partitions(in_range, silver_lines_path, ["order_date"], spread=["line_id"])
+    sinks.replace_partitions(in_range, silver_lines_path, ["order_date"])
     return spark.read.parquet(silver_lines_path)
 
 

@@ -32,17 +32,23 @@ def overwrite_parquet(df: DataFrame, path: str) -> int:
     return _rows(obs)
 
 
+def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns for a partitioned write.
+
+    The rebalance hint shuffles on ``by`` and lets adaptive execution split a
+    partition value that is too large for one task and merge small ones, so
+    each folder gets few, reasonably sized files.  Unlike range partitioning
+    it needs no sampling pass over the input.
+    """
+    return df.hint("rebalance", *by)
+
+
 def overwrite_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = (), max_records_per_file: int = 5_000_000
+    df: DataFrame, path: str, by: Sequence[str], max_records_per_file: int = 5_000_000
 ) -> int:
     """Replace the table at ``path``, one folder per value of ``by`` (NULL in
-    the default partition).
-
-    Rows are range-partitioned on ``by`` plus ``spread`` first, so each task
-    writes a contiguous run of partition values: the file count stays near
-    one per value, and a very large value is still split over several tasks.
-    """
-    counted, obs = _observed(df.repartitionByRange(*by, *spread))
+    the default partition)."""
+    counted, obs = _observed(_rebalanced(df, by))
     (
         counted.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -52,10 +58,10 @@ def overwrite_partitioned(
     return _rows(obs)
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = ()) -> int:
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> int:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for;
     every other partition is left as it is."""
-    counted, obs = _observed(df.repartitionByRange(*by, *spread))
+    counted, obs = _observed(_rebalanced(df, by))
     (
         counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
