@@ -17,7 +17,7 @@ from tillflow.streaming.sources import raw_line_stream, run_to_end
 
 
 # Tasks one day's lines are spread over within a micro-batch.
-DATE_SPREAD = 8
+DATE_SPREAD = 4
 
 
 def silver_line_stream(raw: DataFrame) -> DataFrame:
