@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators over order data, and their reference SQL."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over arriving order-line files."""
