@@ -75,10 +75,15 @@ def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     read by one task, and everything before the first shuffle (all the text
     parsing) would run on one core.  A table stored as many files already
     has enough splits and is returned untouched, so no shuffle is added at
-    scale.  Only the number of splits is looked up; nothing is read.
+    scale.  Only the number of splits is looked up; nothing is read.  A
+    session that exposes no split count (a remote client) is left as it is.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
