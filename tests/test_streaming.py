@@ -67,8 +67,10 @@ def test_daily_brand_totals_survive_restart(spark, landing, tmp_path, roots):
     clean = clean_ops.clean_lines(conform.silver_order_items(raw)).where(F.col("order_date").isNotNull())
     expected = clean.groupBy("order_date", "brand").agg(
         F.count(F.lit(1)), F.sum("quantity"), F.sum("line_revenue").cast("decimal(31,2)")
-    )
-    assert_same_rows(result.collect(), expected.collect(), "daily totals")
+    ).collect()
+    assert_same_rows(result.collect(), expected, "daily totals")
+    compacted = daily_brand_sales.compact_totals(spark, str(tmp_path / "out"), str(tmp_path / "compact"))
+    assert_same_rows(compacted.collect(), expected, "compacted totals")
 
 
 def test_dedup_keeps_first_arrival(spark, landing, tmp_path):

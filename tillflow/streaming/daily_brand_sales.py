@@ -72,6 +72,15 @@ def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def compact_totals(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
+    """Write the current totals as one plain table at ``out_path`` (replacing
+    it) and return it.  Readers of a long-running stream can use the
+    compacted table instead of resolving every batch version; the versions
+    themselves are left for the stream to keep appending to."""
+    current_totals(spark, table_path).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def run_daily_brand_sales(
     spark: SparkSession,
     source_dir: str,
