@@ -30,7 +30,11 @@ def _linear(sorted_values, p):
     lo, hi = math.floor(pos), math.ceil(pos)
     frac = pos - lo
     a, b = sorted_values[lo], sorted_values[hi]
-    return a if frac == 0 or a == b else (1 - frac) * a + frac * b
+    if frac == 0 or a == b:
+        return a
+    if math.isinf(a) or math.isinf(b):
+        return (1 - frac) * a + frac * b
+    return a + (b - a) * frac
 
 
 def _disc(sorted_values, p):

@@ -180,7 +180,12 @@ def exact_percentiles(
     p_col = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
     frac = F.element_at(F.array(*[_fraction_of(p) for p in probs]), F.col("i") + 1)
     v_lo, v_hi = F.col("v_lo"), F.col("v_hi")
-    value_at = F.when((frac == 0) | (v_hi == v_lo), v_lo).otherwise((1 - frac) * v_lo + frac * v_hi)
+    finite = (F.abs(v_lo) != F.lit(_INF)) & (F.abs(v_hi) != F.lit(_INF))
+    value_at = (
+        F.when((frac == 0) | (v_hi == v_lo), v_lo)
+        .when(finite, v_lo + (v_hi - v_lo) * frac)
+        .otherwise((1 - frac) * v_lo + frac * v_hi)
+    )
     return per.select(*by, p_col.alias("p"), value_at.alias(value))
 
 
