@@ -99,3 +99,27 @@ def test_queries_over_written_silver_equal_queries_over_raw(spark, roots, tmp_pa
     from_raw = marts.customer_metrics(OrderTables(spark, roots["odd"]).enriched).collect()
     from_silver = marts.customer_metrics(OrderTables.from_silver(spark, silver).enriched).collect()
     assert_same_rows(from_silver, from_raw, "customer metrics")
+
+
+@pytest.mark.parametrize("grain", ["day", "week", "month"])
+def test_period_sales_add_up_at_every_grain(spark, roots, grain):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from tillflow.operators.sales import sales_by_period
+    from tillflow.plans.stages import OrderTables
+
+    clean = OrderTables(spark, roots["odd"]).clean
+    dated = clean.where(F.col("order_date").isNotNull())
+    want = dated.agg(F.sum("quantity"), F.sum("line_revenue")).first()
+    got = sales_by_period(clean, grain, ["brand"]).agg(F.sum("quantity"), F.sum("revenue")).first()
+    assert got[0] == want[0] and Decimal(got[1]) == Decimal(want[1])
+
+
+def test_unknown_grain_is_rejected(spark, roots):
+    from tillflow.operators.sales import sales_by_period
+    from tillflow.plans.stages import OrderTables
+
+    with pytest.raises(ValueError, match="grain"):
+        sales_by_period(OrderTables(spark, roots["sf0.001"]).clean, "year")
