@@ -70,3 +70,20 @@ def test_deduplicate_keeps_newest_whole_row(spark, roots):
         assert tuple(r) in candidates
         newest = max((c[2] for c in candidates if c[2] is not None), default=None)
         assert r["order_ts"] == newest
+
+
+def test_deduplicate_hot_key(spark):
+    """One made-up key holds most rows; the newest of them survives whole."""
+    import datetime as dt
+
+    rows = [("O1", "L1", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), f"C{i}", "B", None, i, None) for i in range(3000)]
+    rows += [("O2", f"L{i}", None, "C", "B", None, 1, None) for i in range(50)]
+    rows += [(None, "L1", None, "C", None, None, None, None), (None, "L1", dt.datetime(2024, 5, 1), "C", None, None, 2, None)]
+    schema = (
+        "order_id string, line_id string, order_ts timestamp, customer_id string, brand string, "
+        "price decimal(10,2), qty int, order_date date"
+    )
+    out = {(r["order_id"], r["line_id"]): r for r in dedup.deduplicate_lines(spark.createDataFrame(rows, schema)).collect()}
+    assert len(out) == 1 + 50 + 1
+    assert out[("O1", "L1")]["qty"] == 2999 and out[("O1", "L1")]["customer_id"] == "C2999"
+    assert out[(None, "L1")]["qty"] == 2
