@@ -37,8 +37,10 @@ from tillflow.llm.word_arrays import NOT_SPACE, Words, find_words, join_hashes,
 #: Stands for all windows of a document.
 WHOLE = -1
 
-_ROWS = "hash long, proof int, doc long, version long, pos int, known boolean"
-_ROW_TYPES = {"hash": pa.int64(), "proof": pa.int32(), "doc": pa.int64(), "version": pa.int64(), "pos": pa.int32(), "known": pa.bool_()}
+# ``place`` has a second hash in its upper half and the position in its lower half.  What
+# differs from row to row stands first, so the rest compresses to almost nothing.
+_ROWS = "hash long, place long, known boolean, doc long, version long"
+_ROW_TYPES = {"hash": pa.int64(), "place": pa.int64(), "known": pa.bool_(), "doc": pa.int64(), "version": pa.int64()}
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
@@ -78,7 +80,7 @@ def _positions(found: DataFrame, name: str) -> DataFrame:
 
 def _repeats(rows: DataFrame, first_too: bool) -> DataFrame:
     """(doc, version, pos) of the windows that stand more than once, with or without the first."""
-    by_hash = rows.repartition("hash").sortWithinPartitions("hash", "proof", "doc", "version", "pos")
+    by_hash = rows.repartition("hash").sortWithinPartitions("hash", F.shiftright("place", 32), "doc", "version", "place")
     return by_hash.mapInArrow(lambda batches: _neighbours(batches, first_too), "doc long, version long, pos int")
 
 
@@ -102,7 +104,12 @@ def _settle(hashes: np.ndarray, proof: np.ndarray, doc: np.ndarray, version: np.
     if first_too:
         known[first[later]] = True
     own = mix(version.view(np.uint64) + pos.astype(np.uint64))
-    values = np.where(later, own, hashes).view(np.int64), proof, doc, version, pos.astype(np.int32), known
+    return _rows(np.where(later, own, hashes), proof, pos, known, doc, version)
+
+
+def _rows(hashes: np.ndarray, proof: np.ndarray, pos: np.ndarray, known: np.ndarray, doc: np.ndarray, version: np.ndarray) -> pa.RecordBatch:
+    place = (proof.astype(np.int64) << 32) | (pos.astype(np.int64) - WHOLE)
+    values = hashes.view(np.int64), place, known, doc, version
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, _ROW_TYPES.values())], names=list(_ROW_TYPES))
 
 
@@ -180,9 +187,8 @@ def _full_windows(batches: Iterator[pa.RecordBatch], half: int, window: int) ->
             proof = (mix(halves[at] ^ (halves[at + rest] << np.uint64(1))) >> np.uint64(33)).astype(np.int32)
             yield _settle(hashes, proof, *_owners(words, doc, version, at), first_too=False)
             rows = np.flatnonzero(whole)
-            own = mix(version[rows].view(np.uint64)).view(np.int64)
-            values = own, np.zeros(len(rows), np.int32), doc[rows], version[rows], np.full(len(rows), WHOLE, np.int32), np.ones(len(rows), bool)
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, _ROW_TYPES.values())], names=list(_ROW_TYPES))
+            own = mix(version[rows].view(np.uint64))
+            yield _rows(own, np.zeros(len(rows)), np.full(len(rows), WHOLE), np.ones(len(rows), bool), doc[rows], version[rows])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], first_too: bool) -> Iterator[pa.RecordBatch]:
@@ -197,19 +203,21 @@ def _neighbours(batches: Iterator[pa.RecordBatch], first_too: bool) -> Iterator[
         size = len(rows["hash"])
         if not size:
             continue
+        proof, pos = rows["place"] >> 32, (rows["place"] & 0xFFFFFFFF) + WHOLE
         new = np.ones(size, bool)
-        new[1:] = (rows["hash"][1:] != rows["hash"][:-1]) | (rows["proof"][1:] != rows["proof"][:-1])
+        new[1:] = (rows["hash"][1:] != rows["hash"][:-1]) | (proof[1:] != proof[:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(size), 0))
-        later = (rows["version"] != rows["version"][first]) | (rows["pos"] != rows["pos"][first])
+        later = (rows["version"] != rows["version"][first]) | (pos != pos[first])
         out = rows["known"] | later
         if first_too:
-            out[first[later & (rows["pos"] != WHOLE)]] = True
+            out[first[later & (pos != WHOLE)]] = True
         last = first[-1]
         out_last = bool(out[last]) or (told and last == 0)
         if told:
             out[0] = False
         waiting, told = {name: rows[name][last : last + 1] for name in names}, out_last
-        yield pa.RecordBatch.from_arrays([pa.array(rows[name][out], _ROW_TYPES[name]) for name in ("doc", "version", "pos")], names=["doc", "version", "pos"])
+        found = rows["doc"][out], rows["version"][out], pos[out].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["doc", "version", "pos"])
 
 
 def _kept_words(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
