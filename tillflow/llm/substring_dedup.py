@@ -39,8 +39,8 @@ WHOLE = -1
 
 # ``place`` has a second hash in its upper half and the position in its lower half.  What
 # differs from row to row stands first, so the rest compresses to almost nothing.
-_ROWS = "hash long, place long, known boolean, doc long, version long"
-_ROW_TYPES = {"hash": pa.int64(), "place": pa.int64(), "known": pa.bool_(), "doc": pa.int64(), "version": pa.int64()}
+_ROWS = "hash long, place long, known boolean, doc long, version int"
+_ROW_TYPES = {"hash": pa.int64(), "place": pa.int64(), "known": pa.bool_(), "doc": pa.int64(), "version": pa.int32()}
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError("a window has two words at least")
     texts = docs.select(
         F.coalesce(docs[id_col].cast("long"), F.lit(-(1 << 63))).alias("doc"),
-        row_version(docs, id_col, text_col).alias("version"),
+        # Half of the hash is enough to tell texts of one id apart, and makes the rows shorter.
+        F.shiftright(row_version(docs, id_col, text_col), 32).cast("int").alias("version"),
         docs[text_col].cast("string").alias("text"),
     )
     half = (window + 1) // 2
@@ -81,7 +82,7 @@ def _positions(found: DataFrame, name: str) -> DataFrame:
 def _repeats(rows: DataFrame, first_too: bool) -> DataFrame:
     """(doc, version, pos) of the windows that stand more than once, with or without the first."""
     by_hash = rows.repartition("hash").sortWithinPartitions("hash", F.shiftright("place", 32), "doc", "version", "place")
-    return by_hash.mapInArrow(lambda batches: _neighbours(batches, first_too), "doc long, version long, pos int")
+    return by_hash.mapInArrow(lambda batches: _neighbours(batches, first_too), "doc long, version int, pos int")
 
 
 def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -99,11 +100,11 @@ def _settle(hashes: np.ndarray, proof: np.ndarray, doc: np.ndarray, version: np.
     new = np.ones(len(hashes), bool)
     new[1:] = hashes[1:] != hashes[:-1]
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    later = (version != version[first]) | (pos != pos[first])
+    later = (doc != doc[first]) | (version != version[first]) | (pos != pos[first])
     known = later.copy()
     if first_too:
         known[first[later]] = True
-    own = mix(version.view(np.uint64) + pos.astype(np.uint64))
+    own = mix((doc ^ (version.astype(np.int64) << 32)).view(np.uint64) + pos.astype(np.uint64))
     return _rows(np.where(later, own, hashes), proof, pos, known, doc, version)
 
 
@@ -187,7 +188,7 @@ def _full_windows(batches: Iterator[pa.RecordBatch], half: int, window: int) ->
             proof = (mix(halves[at] ^ (halves[at + rest] << np.uint64(1))) >> np.uint64(33)).astype(np.int32)
             yield _settle(hashes, proof, *_owners(words, doc, version, at), first_too=False)
             rows = np.flatnonzero(whole)
-            own = mix(version[rows].view(np.uint64))
+            own = mix(doc[rows].view(np.uint64))
             yield _rows(own, np.zeros(len(rows)), np.full(len(rows), WHOLE), np.ones(len(rows), bool), doc[rows], version[rows])
 
 
@@ -207,7 +208,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], first_too: bool) -> Iterator[
         new = np.ones(size, bool)
         new[1:] = (rows["hash"][1:] != rows["hash"][:-1]) | (proof[1:] != proof[:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(size), 0))
-        later = (rows["version"] != rows["version"][first]) | (pos != pos[first])
+        later = (rows["doc"] != rows["doc"][first]) | (rows["version"] != rows["version"][first]) | (pos != pos[first])
         out = rows["known"] | later
         if first_too:
             out[first[later & (pos != WHOLE)]] = True
