@@ -15,7 +15,6 @@ executor costs the work of one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, decontaminate, exact_dedup, quality, simhash_dedup
 from tillflow.llm.queries import table, vocabulary
@@ -39,9 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    path = vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode_texts(docs, path).withColumn("ids", F.col("token_ids"))
-    return bpe.decode_ids(encoded, path, ids_col="ids", text_col="decoded")
+    return bpe.encode_texts(docs, vocabulary("word_bpe_49k.json"), decoded_col="decoded")
 
 
 STAGES = [

@@ -53,4 +53,6 @@ def test_tables(spark, library):
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in ODD]
     found = sorted((r.doc_id, np.frombuffer(r.copy, "<u4").tolist(), r.decoded, r.decoded_text) for r in decoded)
     assert found == sorted((i % 9, ids, library.decode(ids, skip_special_tokens=False), "kept") for i, ids in enumerate(expected))
+    at_once = encode_texts(docs, FILE, decoded_col="again").collect()
+    assert sorted((r.doc_id, np.frombuffer(r.token_ids, "<u4").tolist(), r.again, r.decoded_text) for r in at_once) == found
     assert encode_texts(docs.limit(0), FILE).collect() == []

@@ -30,12 +30,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from tillflow.llm.rows import parts
+
 #: Words remembered by a task, and entries compared by it.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 300_000
 #: Added to a byte that ends a word; its symbol differs from the same byte inside a word.
 END = 256
 
@@ -170,22 +171,34 @@ def _read(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None) -> DataFrame:
     """``docs`` with its texts replaced by ``ids_col``: ids as little-endian unsigned 32-bit integers.
 
+    With ``decoded_col``, the ids are decoded again at once and the text stands in that column.
+
     NULL and empty texts have no ids.  Strings of special tokens inside a text become
-    those tokens; none is added.  Other columns and repeated rows pass unchanged.
-    ``ids_col`` must not be a column of ``docs`` other than the text.
+    those tokens; none is added.  Other columns and repeated rows pass unchanged.  New
+    columns must not have the names of old ones, but for that of the text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(_read(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(definition.value).encode
-        for batch in batches:
-            ids = [np.array(encode(t.as_py() or ""), "<u4").tobytes() for t in batch.column(text_col)]
-            yield _replaced(batch, text_col, ids_col, pa.array(ids, pa.binary()))
-
-    return docs.mapInArrow(run, _schema(docs, text_col, ids_col, BinaryType()))
+        tokenizer = _tokenizer(definition.value)
+        for batch in parts(batches):
+            ids = [tokenizer.encode(t.as_py() or "") for t in batch.column(text_col)]
+            packed = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
+            out = _replaced(batch, text_col, ids_col, packed)
+            if decoded_col:
+                decoded = pa.array([tokenizer.decode(i) for i in ids], pa.string())
+                out = pa.RecordBatch.from_arrays([*out.columns, decoded], names=[*out.schema.names, decoded_col])
+            yield out
+
+    schema = _schema(docs, text_col, ids_col, BinaryType())
+    if decoded_col:
+        if decoded_col in schema.names:
+            raise ValueError(f"the table has a column {decoded_col} already")
+        schema = schema.add(decoded_col, StringType())
+    return docs.mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -194,7 +207,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _tokenizer(definition.value).decode
-        for batch in batches:
+        for batch in parts(batches):
             texts = [decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in batch.column(ids_col)]
             yield _replaced(batch, ids_col, text_col, pa.array(texts, pa.string()))
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tillflow.llm.word_arrays import ALPHANUMERIC, find_words, text_slices
 
 #: Text of a shard, and of a block of the benchmark, in bytes.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 16 << 20
 #: Every so many positions of a shard are kept to trace rows back to.
 SAMPLE_STEP = 16

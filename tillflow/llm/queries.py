@@ -66,12 +66,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text decoded from them."""
-    path = vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode_texts(table(spark, root, "documents").select("doc_id", "text"), path)
-    measured = encoded.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids"
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, vocabulary("word_bpe_49k.json"), decoded_col="decoded").select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return bpe.decode_ids(measured, path).withColumn("decoded", F.sha2("decoded", 256)).withColumnRenamed("decoded", "decoded_sha256")
 
 
 def _scores(scored: DataFrame, folds: int, fold: int) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
-from tillflow.llm.rows import keep_versions, row_version
+from tillflow.llm.rows import keep_versions, parts, row_version
 from tillflow.session import stage
 
 SEED = 42
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     """(id, version, fingerprint) for each row; the 64 bits are kept in a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             values = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column("text")), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("version"), pa.array(values.view(np.int64))], names=["id", "version", "fingerprint"]
