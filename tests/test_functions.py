@@ -50,6 +50,7 @@ def test_plain_int_rejects_decimal_and_words(spark):
 def test_lenient_number_reads_what_a_number_parser_reads(spark):
     values = ["2.0", " 7 ", "abc", "", None, "NaN", "1e3"]
     assert _one_column(spark, values, lenient_number) == [2.0, 7.0, None, None, None, None, 1000.0]
+    assert _one_column(spark, ["5f", "12.5d", "0x1p3", "-.5"], lenient_number) == [None, None, None, -0.5]
 
 
 def test_text_boolean_and_flag(spark):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillflow.operators.clean import MissingColumnsError
@@ -72,6 +73,21 @@ def test_date_refresh_touches_only_its_range(spark, roots, tmp_path):
     assert_same_rows(empty, before, "empty range")
 
 
+def test_date_refresh_empties_a_day_without_landed_lines(spark, roots, tmp_path):
+    silver, landed = str(tmp_path / "silver"), str(tmp_path / "landed")
+    jobs.build_silver(spark, roots["sf0.001"], silver)
+    path = f"{silver}/order_items"
+    day = F.to_date("order_date") == F.lit("2024-03-24").cast("date")
+    before = spark.read.parquet(path)
+    assert before.where(day).count() > 0
+    rest = sorted(map(str, before.where(~day | F.col("order_date").isNull()).collect()))
+    raw = read_raw(spark, roots["sf0.001"], "raw_order_items")
+    raw.where(~F.coalesce(F.col("creation_time_utc").contains("2024-03-24"), F.lit(False))).write.parquet(f"{landed}/raw_order_items.parquet")
+    for _ in range(2):
+        after = jobs.refresh_silver_dates(spark, landed, path, "2024-03-01", "2024-03-31")
+        assert sorted(map(str, after.collect())) == rest
+
+
 def test_snapshot_round_trip(spark, roots, tmp_path):
     bronze = str(tmp_path / "bronze")
     jobs.snapshot_to_bronze(spark, roots["odd"], bronze)
@@ -84,9 +100,10 @@ def test_curated_tables_hold_one_row_per_key(spark, roots, tmp_path):
     stats = {r["tbl"]: r for r in jobs.curated_load(spark, roots["odd"], curated).collect()}
     lines = spark.read.parquet(f"{curated}/order_items")
     assert lines.count() == lines.select("order_id", "line_id").distinct().count() == stats["order_items"]["loaded_rows"]
-    violations = spark.read.parquet(f"{curated}/order_items_violations")
+    for name, s in stats.items():
+        violations = spark.read.parquet(f"{curated}/{name}_violations")
+        assert violations.count() == s["rows"] - s["loaded_rows"]
     s = stats["order_items"]
-    assert violations.count() == s["null_key_rows"] + s["repeated_key_rows"]
     assert s["rows"] == read_raw(spark, roots["odd"], "raw_order_items").count()
 
 

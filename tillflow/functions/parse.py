@@ -22,14 +22,17 @@ WHITESPACE = " \t\n\r\f\u000b"
 # sign, no thousands separator, no exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# Any number as text: like a plain decimal, with an optional exponent.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # A plain signed integer.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
-# An ISO-8601 date-time: date, T or space, hours and minutes, optional seconds
+# An ISO-8601 date-time: date, T or space, hours, minutes and seconds
 # with an optional fraction, and an optional Z or numeric offset.
 ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-    r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r":[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 # The zone suffix of an ISO-8601 date-time.
@@ -72,8 +75,8 @@ def lenient_number(c: Column | str, to: str = "double") -> Column:
     """Any text a number parser accepts (``2.0``, `` 7 ``, ``1e3``) as ``to``;
     junk, NaN and empty text become NULL.  Integers are truncated from the
     parsed double, so ``2.0`` gives 2."""
-    d = clean_text(c).try_cast("double")
-    d = F.when(~F.isnan(d), d)
+    t = clean_text(c)
+    d = F.when(t.rlike(NUMBER), t.try_cast("double"))
     return d if to == "double" else d.try_cast(to)
 
 

@@ -43,7 +43,7 @@ def safe_measures(
     cols = []
     for c in mart.columns:
         if c in measures:
-            parsed = F.col(c).cast("string").try_cast(measures[c])
+            parsed = F.col(c).try_cast(measures[c])
             cols.append(F.coalesce(parsed, F.lit(0).cast(measures[c])).alias(c))
         elif c in date_columns:
             cols.append(F.col(c).cast("string").try_cast(DateType()).alias(c))

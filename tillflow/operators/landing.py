@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions import clean_text
+from tillflow.functions import lenient_number
 
 # Numeric columns of the landing files and the type each is stored as.
 NUMERIC_COLUMNS = {
@@ -40,8 +40,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def lenient_numeric(c: str, to: str) -> F.Column:
     """Text parsed as a number where possible: ``2.0`` gives 2 for an integer
     column, junk, NaN, empty and non-whole values for integers give NULL."""
-    d = clean_text(F.col(c).cast("string")).try_cast("double")
-    d = F.when(~F.isnan(d), d)
+    d = lenient_number(F.col(c).cast("string"))
     if to == "double":
         return d
     return F.when(d == F.floor(d), d.try_cast(to))

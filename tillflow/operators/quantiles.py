@@ -66,7 +66,7 @@ def _edges(counts: DataFrame, value: str, buckets: int) -> list:
 
     Numbers use an approximate quantile sketch (merged from one small sketch
     per task).  Other orderable types (text, dates) use every k-th value of
-    a bounded random sample of the distinct values.
+    a random sample of about 32 distinct values a bucket.
     """
     if buckets <= 1:
         return []
@@ -77,19 +77,9 @@ def _edges(counts: DataFrame, value: str, buckets: int) -> list:
         row = counts.agg(F.percentile_approx(finite, probs, 10 * buckets).alias("e")).first()
         edges = row["e"] if row is not None else None
         return sorted(set(edges or []))
-    per_edge = 16
-    total = counts.count()
-    if total <= buckets * per_edge:
-        return []
-    fraction = min(1.0, 2.0 * buckets * per_edge / total)
-    sample = [
-        r[0]
-        for r in counts.sample(False, fraction, seed=20240301)
-        .select(value)
-        .orderBy(value)
-        .limit(4 * buckets * per_edge)
-        .collect()
-    ]
+    wanted = 32 * buckets
+    fraction = min(1.0, wanted / max(1, counts.count()))
+    sample = sorted(r[0] for r in counts.sample(False, fraction, seed=20240301).select(value).collect())
     step = max(1, len(sample) // buckets)
     return sorted(set(sample[step::step]))
 

@@ -137,7 +137,8 @@ def dim_date(clean: DataFrame, calendar: DataFrame) -> DataFrame:
 def menu_price_history(clean: DataFrame) -> DataFrame:
     """Every unit price each brand sold each item at, with the first and last
     order date at that price, lines and quantity: a price change shows as a
-    new row whose first date follows the old price's last date."""
+    new row whose first date follows the old price's last date.  A price that
+    returns later stays one row.  Sorted by brand, item and first date."""
     return (
         clean.where(F.col("order_date").isNotNull())
         .groupBy("brand", "item_name", "unit_price")
@@ -147,6 +148,7 @@ def menu_price_history(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").alias("quantity"),
         )
+        .orderBy("brand", "item_name", "first_date", "unit_price")
     )
 
 

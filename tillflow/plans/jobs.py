@@ -97,11 +97,24 @@ def refresh_silver_dates(
 ) -> DataFrame:
     """Replace the silver line partitions of ``[from_date, to_date]`` by the
     landed lines of those dates; all other partitions, the NULL-date one
-    included, stay as they are.  Returns the table after the refresh."""
+    included, stay as they are.  A day without landed lines ends up empty.
+    Returns the table after the refresh."""
     configure(spark)
     silver = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
     in_range = silver.where(F.col("order_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    written = spark.read.parquet(silver_lines_path)
+    day = F.col("order_date").cast("date")
+    stale = (
+        written.where(day.between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+        .select(day.alias("order_date"))
+        .distinct()
+        .join(in_range.select("order_date").distinct(), "order_date", "left_anti")
+        .collect()
+    )
     sinks.replace_partitions(in_range, silver_lines_path, ["order_date"])
+    nothing = in_range.drop("order_date").limit(0)
+    for row in stale:
+        sinks.overwrite_parquet(nothing, f"{silver_lines_path}/order_date={row.order_date}")
     return spark.read.parquet(silver_lines_path)
 
 
@@ -180,7 +193,7 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
 
     Each keyed table holds one row per full key (the greatest row of the
     key, so reruns pick the same one).  ``<name>_violations`` holds every
-    row whose key has a NULL part or is held by more than one row.  The
+    other row: those whose key has a NULL part, and those that repeat a key.  The
     counts are observed while writing; the per-key aggregation is combined
     map-side, so a heavily repeated key is reduced inside each task.  Each
     landed table is typed once into a staged Parquet table that the keyed
@@ -189,7 +202,11 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
     configure(spark)
     stats = []
     for name, parsed in silver_frames(spark, raw_root).items():
-        typed = stage(parsed, f"typed-{name}")
+        columns = parsed.columns
+        # File and row number of the staged table tell wholly equal rows apart.
+        typed = stage(parsed, f"typed-{name}").select(
+            *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at")
+        )
         keys = _curated_keys(name)
         full = F.lit(True)
         for k in keys:
@@ -205,13 +222,17 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
             F.count_if(F.col("_copies") > 1).alias("repeated_keys"),
             F.coalesce(F.sum(F.when(F.col("_copies") > 1, F.col("_copies"))), F.lit(0)).alias("repeated_key_rows"),
         )
-        sinks.overwrite_parquet(observed.select("_row.*"), _path(curated_root, name))
+        sinks.overwrite_parquet(observed.select(*[F.col(f"_row.{c}").alias(c) for c in columns]), _path(curated_root, name))
 
         null_obs = Observation(f"null_keys_{name}")
         null_rows = typed.where(~full).observe(null_obs, F.count(F.lit(1)).alias("null_key_rows"))
-        repeated = per_key.where(F.col("_copies") > 1).select(*keys)
-        repeated_rows = typed.join(repeated, keys, "left_semi")
-        sinks.overwrite_parquet(null_rows.unionByName(repeated_rows), _path(curated_root, f"{name}_violations"))
+        repeated = per_key.where(F.col("_copies") > 1).select(
+            *keys, F.col("_row._file").alias("_kept_file"), F.col("_row._at").alias("_kept_at")
+        )
+        left_over = typed.join(repeated, keys).where(
+            (F.col("_file") != F.col("_kept_file")) | (F.col("_at") != F.col("_kept_at"))
+        )
+        sinks.overwrite_parquet(null_rows.select(*columns).unionByName(left_over.select(*columns)), _path(curated_root, f"{name}_violations"))
 
         k, n = key_obs.get, null_obs.get
         stats.append(

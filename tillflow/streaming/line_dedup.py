@@ -56,6 +56,10 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _write_new(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first_seen") == F.col("last_seen"))
@@ -95,7 +99,14 @@ def start_line_dedup(
         .foreachBatch(_write_new(out_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # Every key is remembered for good, so state belongs on disk and not in an executor's heap.
+    # A query takes the setting over when it starts.
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
 
 
 def run_line_dedup(

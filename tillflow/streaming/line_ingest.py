@@ -4,22 +4,19 @@ Arriving raw lines are typed exactly as the batch silver job types them and
 appended to a silver lines table partitioned by ``order_date``.  The file
 sink commits each micro-batch in its own log, and the source's progress is
 in the checkpoint, so after a stop and restart every input row is in the
-table exactly once; late lines simply land in their own date folder.
+table exactly once; late lines simply land in their own date folder.  Each
+task writes the lines it has read, so a busy day uses as many tasks as it has
+files; load large backfills with the batch silver job, which writes fewer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.operators.conform import silver_order_items
 from tillflow.streaming.sources import raw_line_stream, run_to_end
 
 
-# Tasks one day's lines are spread over within a micro-batch.
-DATE_SPREAD = 4
-
-
 def silver_line_stream(raw: DataFrame) -> DataFrame:
     return silver_order_items(raw)
 
@@ -38,7 +35,6 @@ def start_line_ingest(
     raw = raw_line_stream(spark, source_dir, file_filter, max_files_per_trigger)
     writer = (
         silver_line_stream(raw)
-        .repartition("order_date", F.pmod(F.xxhash64("line_id"), F.lit(DATE_SPREAD)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("order_date")
