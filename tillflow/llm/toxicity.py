@@ -109,7 +109,10 @@ def fit(
     places_count = 1 << PLACES_BITS
     if len(np.unique(labels)) < 2:
         return PieceModel(bias, np.zeros(places_count, np.float32))
-    common = np.bincount(np.concatenate(places), minlength=places_count) >= LEAST_TEXTS
+    texts = np.zeros(places_count, np.int32)
+    for place in places:
+        texts[place] += 1
+    common = texts >= LEAST_TEXTS
     shares = [part[common[place]] for place, part in zip(places, shares)]
     places = [place[common[place]] for place in places]
     rng = np.random.default_rng(0)
