@@ -17,7 +17,7 @@ if str(REPO) not in sys.path:
 
 os.environ.setdefault("TZ", "UTC")
 
-RAW_TABLES = ("raw_order_items", "raw_order_item_options", "raw_date_dim")
+RAW_TABLES = ("raw_order_items", "raw_order_item_options", "raw_date_dim", "raw_order_item_arrivals")
 
 
 def data_dir() -> Path:

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tillflow.operators import analytics_sql, audit_sql, dashboards_sql, gold_sql
+from tillflow.operators import analytics_sql, audit_sql, dashboards_sql, feeds_sql, gold_sql
 from tillflow.plans import analytics, audits, dashboards, gold, job_runs, jobs_sql, streams
 
 GOLD = [
@@ -91,8 +91,16 @@ JOBS = [
 ]
 STREAMS = ["streaming_line_ingest", "streaming_daily_brand_sales"]
 
+FEEDS = [
+    ("late_arrival_audit", audits.late_arrival_audit, feeds_sql.LATE_ARRIVAL_AUDIT_SQL),
+    ("store_feed_gaps", audits.store_feed_gaps, feeds_sql.STORE_FEED_GAPS_SQL),
+    ("items_bought_together", analytics.items_bought_together, feeds_sql.ITEMS_BOUGHT_TOGETHER_SQL),
+    ("line_quarantine", job_runs.line_quarantine, feeds_sql.LINE_QUARANTINE_SQL),
+]
+
 CASES = (
-    [(n, getattr(gold, n), getattr(gold_sql, n.upper() + "_SQL")) for n in GOLD]
+    FEEDS
+    + [(n, getattr(gold, n), getattr(gold_sql, n.upper() + "_SQL")) for n in GOLD]
     + [(n, getattr(audits, n), getattr(audit_sql, n.upper() + "_SQL")) for n in AUDITS]
     + [("gold_revenue_reconciliation", audits.gold_revenue_reconciliation, jobs_sql.GOLD_REVENUE_RECONCILIATION_SQL)]
     + [(n, getattr(dashboards, n), getattr(dashboards_sql, n.upper() + "_SQL")) for n in DASHBOARDS]

@@ -47,7 +47,7 @@ def test_type_by_name_parses_numbers_leniently(spark):
         "item_quantity string, item_price string, item_name string",
     )
     rows = [tuple(r) for r in type_by_name(df).collect()]
-    assert rows == [(2, 12.5, "x"), (None, None, "y"), (4, None, "z"), (None, None, "w")]
+    assert rows == [(2, 12.5, "x"), (None, None, "y"), (4, None, "z"), (2, None, "w")]
 
 
 def test_kpi_row_skips_missing_columns_and_formats(spark):

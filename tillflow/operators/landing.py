@@ -37,18 +37,9 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def lenient_numeric(c: str, to: str) -> F.Column:
-    """Text parsed as a number where possible: ``2.0`` gives 2 for an integer
-    column, junk, NaN, empty and non-whole values for integers give NULL."""
-    d = lenient_number(F.col(c).cast("string"))
-    if to == "double":
-        return d
-    return F.when(d == F.floor(d), d.try_cast(to))
-
-
 def type_by_name(df: DataFrame, numeric: Mapping[str, str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Price and quantity columns (when present) become numbers; every other
-    column keeps its type."""
+    """Price and quantity columns (when present) become numbers, and the fraction of a
+    quantity is cut off; every other column keeps its type."""
     return df.select(
-        *[lenient_numeric(c, numeric[c]).alias(c) if c in numeric else F.col(c) for c in df.columns]
+        *[lenient_number(F.col(c).cast("string"), numeric[c]).alias(c) if c in numeric else F.col(c) for c in df.columns]
     )

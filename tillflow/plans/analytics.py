@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import churn_model, customers, dedup, marts, options, sales, sketches
+from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sketches
 from tillflow.plans.stages import OrderTables
 
 
@@ -128,3 +128,8 @@ def option_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Lines carrying each option, its share within its group and its money."""
     t = OrderTables(spark, root)
     return options.option_popularity(t.clean, t.silver_options)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often two menu items are ordered together, and how that compares with chance."""
+    return baskets.items_bought_together(OrderTables(spark, root).clean)

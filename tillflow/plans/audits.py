@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import audit, marts
+from tillflow.operators import audit, feeds, marts
 from tillflow.operators import clean as clean_ops
 from tillflow.plans.stages import OrderTables
 from tillflow.session import stage
@@ -101,3 +101,13 @@ def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def void_and_correction_audit(spark: SparkSession, root: str) -> DataFrame:
     """Void lines, the revenue they move and corrected order lines per store and month."""
     return audit.void_and_correction_audit(OrderTables(spark, root).silver_lines)
+
+
+def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and arrival day: lines that came more than a day after their order time."""
+    return feeds.late_arrivals(OrderTables(spark, root).arrivals)
+
+
+def store_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which a store sent no order lines."""
+    return feeds.silent_days(OrderTables(spark, root).silver_lines)

@@ -54,6 +54,11 @@ def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_landing_files(spark, inputs, fresh_folder(spark, "raw-store"))
 
 
+def line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the order lines that gold leaves out, with the reasons; returns that table."""
+    return jobs.quarantine_lines(spark, root, fresh_folder(spark, "quarantine"))
+
+
 def silver_date_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write silver, then replace one month's line partitions; returns the table."""
     silver = fresh_folder(spark, "silver")

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import clean as clean_ops
-from tillflow.operators import conform, landing, marts
+from tillflow.operators import conform, feeds, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
 from tillflow.session import configure, stage
 from tillflow.sources import sinks
-from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, RAW_TABLES, read_raw
+from tillflow.sources.files import csv_header_scan, csv_permissive_scan
+from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, RAW_SCHEMAS, RAW_TABLES, read_raw
 
 # Silver and curated table names, keyed like the landed tables they come from.
 SILVER_NAMES = {RAW_LINES: "order_items", RAW_OPTIONS: "order_item_options", RAW_CALENDAR: "date_dim"}
@@ -56,14 +57,18 @@ def snapshot_to_bronze(spark: SparkSession, raw_root: str, bronze_root: str) ->
 # Silver.
 
 
-def silver_frames(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+def silver_frames(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
-        "order_items": conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES)),
-        "order_item_options": conform.silver_order_item_options(read_raw(spark, raw_root, RAW_OPTIONS)),
-        "date_dim": conform.silver_date_dim(read_raw(spark, raw_root, RAW_CALENDAR)),
+        "order_items": conform.silver_order_items(raw[RAW_LINES]),
+        "order_item_options": conform.silver_order_item_options(raw[RAW_OPTIONS]),
+        "date_dim": conform.silver_date_dim(raw[RAW_CALENDAR]),
     }
 
 
+def _landed(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, raw_root, name) for name in RAW_TABLES}
+
+
 def build_silver(spark: SparkSession, raw_root: str, silver_root: str) -> DataFrame:
     """Type the three landed tables and replace the silver tables.
 
@@ -71,7 +76,22 @@ def build_silver(spark: SparkSession, raw_root: str, silver_root: str) -> DataFr
     default partition) so date-bounded readers prune whole folders.
     """
     configure(spark)
-    frames = silver_frames(spark, raw_root)
+    return _write_silver(spark, _landed(spark, raw_root), silver_root)
+
+
+def build_silver_from_csv(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
+    """The silver tables from bronze folders of CSV files without header.
+
+    Each folder bears the name of its landed table, and a value's place in its record
+    names its column.  No record is dropped: see :func:`csv_permissive_scan`.
+    """
+    configure(spark)
+    bronze = {name: csv_permissive_scan(spark, _path(bronze_root, name), RAW_SCHEMAS[name]) for name in RAW_TABLES}
+    return _write_silver(spark, bronze, silver_root)
+
+
+def _write_silver(spark: SparkSession, raw: Mapping[str, DataFrame], silver_root: str) -> DataFrame:
+    frames = silver_frames(raw)
     rows = [
         (
             "order_items",
@@ -118,6 +138,14 @@ def refresh_silver_dates(
     return spark.read.parquet(silver_lines_path)
 
 
+def quarantine_lines(spark: SparkSession, raw_root: str, quarantine_path: str) -> DataFrame:
+    """Write the landed lines that gold leaves out to a table of their own, with the reasons,
+    replacing its previous content.  Returns the table."""
+    configure(spark)
+    sinks.overwrite_parquet(feeds.incomplete_lines(read_raw(spark, raw_root, RAW_LINES)), quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 # Gold.
 
 
@@ -201,7 +229,7 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
     """
     configure(spark)
     stats = []
-    for name, parsed in silver_frames(spark, raw_root).items():
+    for name, parsed in silver_frames(_landed(spark, raw_root)).items():
         columns = parsed.columns
         # File and row number of the staged table tell wholly equal rows apart.
         typed = stage(parsed, f"typed-{name}").select(
@@ -288,3 +316,15 @@ def ingest_landing_files(
         target = LANDING_TARGETS[name]
         rows.append((target, sinks.append_parquet(typed, _path(target_root, target))))
     return sinks.manifest(spark, rows)
+
+
+def load_csv_files(
+    spark: SparkSession, paths: Mapping[str, str], target_root: str, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Append landing CSV files with a header row to the raw store tables.
+
+    ``paths`` maps each landing name to its file or folder.  All are opened first, so a
+    missing one fails before anything is written.  See :func:`ingest_landing_files`.
+    """
+    configure(spark)
+    return ingest_landing_files(spark, {name: csv_header_scan(spark, path) for name, path in paths.items()}, target_root, only)

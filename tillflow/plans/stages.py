@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import clean as clean_ops
 from tillflow.operators import conform
 from tillflow.session import configure
-from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, read_raw
+from tillflow.sources.raw import RAW_ARRIVALS, RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, read_raw, table_path
 
 
 class OrderTables:
@@ -51,6 +51,11 @@ class OrderTables:
     def raw_calendar(self) -> DataFrame:
         return read_raw(self.spark, self.root, RAW_CALENDAR)
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        """Newer order lines with the time each arrived."""
+        return self.spark.read.parquet(table_path(self.root, RAW_ARRIVALS))
+
     @cached_property
     def silver_lines(self) -> DataFrame:
         if self.silver_root:

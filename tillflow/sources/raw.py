@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 RAW_LINES = "raw_order_items"
 RAW_OPTIONS = "raw_order_item_options"
 RAW_CALENDAR = "raw_date_dim"
+RAW_ARRIVALS = "raw_order_item_arrivals"
 RAW_TABLES = (RAW_LINES, RAW_OPTIONS, RAW_CALENDAR)
 
 # Column names of the landed order lines, in export order.
