@@ -87,7 +87,7 @@ def test_positions_number_text_keys_in_order(spark):
     ids = sorted({str(rng.randint(1, 10**7)) for _ in range(2500)}) + ["é-last", "Z"]
     rows = [(i,) for i in ids] + [(None,)]
     df = spark.createDataFrame(rows, "k string")
-    got = {r["k"]: r["position"] for r in positions(df, "k", buckets=16).collect()}
+    got = {r["k"]: r["position"] for r in positions(df, "k", ranges=16).collect()}
     expected = sorted(k for k in ids)
     expected = sorted(expected, key=lambda s: s.encode("utf-8"))
     assert [got[k] for k in expected] == list(range(len(expected)))

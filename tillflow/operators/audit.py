@@ -18,12 +18,14 @@ from tillflow.functions import (
     clean_text,
     iso_date,
     iso_timestamp,
+    lenient_number,
     money_total,
     plain_decimal,
     plain_int,
 )
 from tillflow.functions.scalars import fact
 from tillflow.operators.clean import COMPLETE_LINE_COLUMNS
+from tillflow.operators.conform import silver_order_items
 
 # Key parts of the curated order-line and option tables; the calendar's key
 # is its date read from date_str.
@@ -319,19 +321,22 @@ def gold_revenue_reconciliation(
     return _union_all(frames)
 
 
-def void_and_correction_audit(silver_lines: DataFrame) -> DataFrame:
+def void_and_correction_audit(raw: DataFrame) -> DataFrame:
     """Per store and order month: lines, void lines (complete lines with zero
     or negative quantity), the revenue they move, and corrected keys (order
     lines re-sent with a different quantity).
 
     A re-sent line keeps its order time, so it falls in the month of its
-    original and both levels group by the same keys.
+    original and both levels group by the same keys.  Quantities are compared as
+    numbers however they are written, so ``1.0`` sent again as ``2`` is a correction and
+    ``1.0`` sent again as ``1`` is none.
     """
     complete = F.lit(True)
     for c in COMPLETE_LINE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     void = complete & (F.col("qty") <= 0)
-    lines = silver_lines.withColumn("month", F.trunc("order_date", "month"))
+    sent = lenient_number("item_quantity").alias("sent_quantity")
+    lines = silver_order_items(raw, keep=[sent]).withColumn("month", F.trunc("order_date", "month"))
     base = lines.groupBy("location_id", "month").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(void).alias("void_lines"),
@@ -340,7 +345,7 @@ def void_and_correction_audit(silver_lines: DataFrame) -> DataFrame:
     keyed = lines.where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
     corrected = (
         keyed.groupBy("location_id", "month", "order_id", "line_id")
-        .agg(F.count_distinct("qty").alias("quantities"))
+        .agg(F.count_distinct("sent_quantity").alias("quantities"))
         .groupBy(F.col("location_id").alias("_location"), F.col("month").alias("_month"))
         .agg(F.count_if(F.col("quantities") > 1).alias("corrected_keys"))
     )

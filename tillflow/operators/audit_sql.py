@@ -113,7 +113,13 @@ SELECT s.currency, CAST(count(*) AS BIGINT) AS lines,
 FROM silver_lines s GROUP BY s.currency
 """
 
-VOID_AND_CORRECTION_AUDIT_SQL = LAYER_CTES + """,
+VOID_AND_CORRECTION_AUDIT_SQL = LAYER_CTES + f""",
+sent AS (
+    SELECT {trimmed('restaurant_id')} AS location_id, {trimmed('order_id')} AS order_id, {trimmed('lineitem_id')} AS line_id,
+           CAST(date_trunc('month', CAST({iso_timestamp('creation_time_utc')} AS DATE)) AS DATE) AS month,
+           TRY_CAST({trimmed('item_quantity')} AS DOUBLE) AS sent_quantity
+    FROM raw_order_items
+),
 lines AS (
     SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month,
            menu_item_id IS NOT NULL AND item_name IS NOT NULL AND category IS NOT NULL
@@ -128,8 +134,8 @@ base AS (
 ),
 corrected AS (
     SELECT location_id, month, count(*) FILTER (WHERE quantities > 1) AS corrected_keys
-    FROM (SELECT location_id, month, order_id, line_id, count(DISTINCT qty) AS quantities
-          FROM lines WHERE order_id IS NOT NULL AND line_id IS NOT NULL
+    FROM (SELECT location_id, month, order_id, line_id, count(DISTINCT sent_quantity) AS quantities
+          FROM sent WHERE order_id IS NOT NULL AND line_id IS NOT NULL
           GROUP BY location_id, month, order_id, line_id)
     GROUP BY location_id, month
 )

@@ -68,23 +68,20 @@ def clv_trend(clean: DataFrame) -> DataFrame:
     """Per month: revenue, cumulative revenue, customers acquired so far and
     their ratio.  Both running sums are over the monthly table, whose size
     is the number of months in the data."""
-    lines = dated_customer_lines(clean)
-    monthly = lines.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        money_sum("line_revenue").alias("revenue")
-    )
-    acquired = (
-        lines.groupBy("customer_id")
-        .agg(F.min("order_date").alias("first_date"))
-        .groupBy(F.trunc("first_date", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("new_customers"))
+    active = dated_customer_lines(clean).groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+    spent = active.agg(money_sum("line_revenue").alias("spent"))
+    acquired = F.col("month") == F.min("month").over(Window.partitionBy("customer_id"))
+    monthly = (
+        spent.withColumn("acquired", acquired)
+        .groupBy("month")
+        .agg(money_sum("spent").alias("revenue"), F.count_if("acquired").alias("new_customers"))
     )
     months = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = monthly.join(acquired, "month", "left")
-    return joined.select(
+    return monthly.select(
         "month",
         "revenue",
         F.sum("revenue").over(months).cast(MONEY).alias("cumulative_revenue"),
-        F.sum(F.coalesce(F.col("new_customers"), F.lit(0))).over(months).alias("customers_acquired"),
+        F.sum("new_customers").over(months).alias("customers_acquired"),
     ).withColumn(
         "clv",
         F.try_divide(F.col("cumulative_revenue").cast("double"), F.col("customers_acquired").cast("double")),

@@ -25,7 +25,7 @@ from tillflow.operators.summaries import (
     one_row,
     total,
 )
-from tillflow.session import cut_lineage
+from tillflow.session import cut_lineage, stage
 
 
 def _money_zero():
@@ -58,16 +58,13 @@ def safe_sales_summary(sales_summary: DataFrame) -> DataFrame:
     )
 
 
-def brand_recency(sales_summary: DataFrame) -> DataFrame:
+def brand_recency(sales: DataFrame) -> DataFrame:
     """Each brand's last order date and days from it to the latest date in
-    the data (NULL-brand rows count toward that latest date)."""
-    as_of = fact(sales_summary.agg(F.max("order_date")))
-    last = (
-        sales_summary.where(F.col("brand").isNotNull())
-        .groupBy("brand")
-        .agg(F.max("order_date").alias("last_order_date"))
-    )
-    return last.select(
+    the data (NULL-brand rows count toward that latest date).  ``sales`` is the
+    sales mart or the lines it is made of."""
+    last = cut_lineage(sales.groupBy("brand").agg(F.max("order_date").alias("last_order_date")))
+    as_of = fact(last.agg(F.max("last_order_date")))
+    return last.where(F.col("brand").isNotNull()).select(
         "brand",
         "last_order_date",
         F.datediff(as_of, F.col("last_order_date")).alias("days_since_last_order"),
@@ -92,7 +89,9 @@ def below_median_price_flag(item_performance: DataFrame) -> DataFrame:
     ``avg_price`` is revenue over quantity as a double; a zero quantity gives
     +infinity or -infinity with the sign of the revenue, and NULL when the
     revenue is zero too.  The median is exact (see ``exact_percentiles``),
-    computed once and embedded in the plan as a literal.
+    computed once and embedded in the plan as a literal.  The item table is
+    written once, as it has about one row for each order line; the median and
+    the result read only the columns they need from it.
     """
     revenue = F.col("total_revenue").cast("double")
     qty = F.col("total_quantity_sold")
@@ -101,7 +100,7 @@ def below_median_price_flag(item_performance: DataFrame) -> DataFrame:
         .when(revenue > 0, F.lit(float("inf")))
         .when(revenue < 0, F.lit(float("-inf")))
     )
-    priced = item_performance.withColumn("avg_price", avg_price)
+    priced = stage(item_performance.withColumn("avg_price", avg_price), "priced-items")
     median = fact(exact_percentiles(priced, "avg_price", [0.5]).select("avg_price"))
     flag = F.when(F.col("avg_price") < median, F.lit("Yes")).otherwise(F.lit("No"))
     return priced.withColumn("discount_applied", flag)
@@ -111,10 +110,9 @@ def loyalty_status_fallback(customer_metrics: DataFrame) -> DataFrame:
     """Label customers Member / Non-Member by the parity of their row number
     in customer id order (NULL last), as the pages do when no real status
     exists.  The label is a placeholder, not membership."""
-    metrics = cut_lineage(customer_metrics)
-    numbered = positions(metrics, "customer_id")
+    numbered = positions(customer_metrics, "customer_id")
     label = F.when(F.col("position") % 2 == 0, F.lit("Member")).otherwise(F.lit("Non-Member"))
-    return numbered.select(*metrics.columns, label.alias("loyalty_status"))
+    return numbered.select(*customer_metrics.columns, label.alias("loyalty_status"))
 
 
 def customer_segmentation_points(with_status: DataFrame) -> DataFrame:

@@ -6,19 +6,16 @@ table) holds a large share of the data.  Here the work is spread instead:
 
 1. Values are counted per distinct value and group (a partial aggregate, so
    heavy repeats of one value shrink to one row before the shuffle).
-2. Bucket edges are taken from an approximate quantile sketch of those
-   distinct values.  The edges are a bounded list (``buckets - 1`` numbers)
-   and are fixed before the main plan runs, so every branch of the plan
-   assigns the same bucket to the same value.
-   The value counts are checkpointed first, so the sketch and the ranking
-   both read that (much smaller) table instead of recomputing the input.
-3. A running count within each (group, bucket) window plus the bucket's
-   offset within its group (a small table of groups x buckets) gives every
-   distinct value its exact rank span ``[start, end)`` in sorted order.
+2. The counted values are range-partitioned by group and value, so a large group covers
+   several ranges.  The range number is written with them: every branch of the plan sees
+   the same ranges, and the input is not computed again.
+3. A running count within each range plus the counts of the group's earlier ranges gives
+   every distinct value its exact rank span ``[start, end)`` in sorted order.
 4. Each value row checks which requested ranks fall in its span, which needs
    only the group's size that the offsets table already carries.
 
-No step sorts or buffers more than one bucket of one group.
+There are as many ranges as the session has shuffle partitions, so they stay small when
+the cluster is set up for more data.
 """
 
 from __future__ import annotations
@@ -28,10 +25,8 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tillflow.functions.scalars import fact
-from tillflow.session import cut_lineage
+from tillflow.session import cut_lineage, stage
 
 _DEC = "decimal(38,0)"
 _INF = float("inf")
@@ -48,43 +43,12 @@ def int_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
-def _bucket_expr(v: Column, edges: Sequence[float], lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the bucket of ``v``: the number of edges ``<= v``, as a
-    balanced tree of comparisons (depth log2 of the edge count)."""
-    if hi is None:
-        hi = len(edges)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v < F.lit(edges[mid]), _bucket_expr(v, edges, lo, mid)).otherwise(
-        _bucket_expr(v, edges, mid + 1, hi)
-    )
-
+def _by_range(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
+    """``df`` range-partitioned in this order, into the session's number of partitions by default."""
+    return df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
 
-def _edges(counts: DataFrame, value: str, buckets: int) -> list:
-    """Up to ``buckets - 1`` sorted bucket edges over the distinct values.
 
-    Numbers use an approximate quantile sketch (merged from one small sketch
-    per task).  Other orderable types (text, dates) use every k-th value of
-    a random sample of about 32 distinct values a bucket.
-    """
-    if buckets <= 1:
-        return []
-    if isinstance(counts.schema[value].dataType, NumericType):
-        finite = F.col(value).cast("double")
-        finite = F.when(~F.isnan(finite) & (F.abs(finite) != F.lit(_INF)), finite)
-        probs = [i / buckets for i in range(1, buckets)]
-        row = counts.agg(F.percentile_approx(finite, probs, 10 * buckets).alias("e")).first()
-        edges = row["e"] if row is not None else None
-        return sorted(set(edges or []))
-    wanted = 32 * buckets
-    fraction = min(1.0, wanted / max(1, counts.count()))
-    sample = sorted(r[0] for r in counts.sample(False, fraction, seed=20240301).select(value).collect())
-    step = max(1, len(sample) // buckets)
-    return sorted(set(sample[step::step]))
-
-
-def rank_spans(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+def rank_spans(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL values per group with their exact rank span.
 
     Returns ``by..., value, count, start, n``: the value's rows occupy
@@ -92,13 +56,9 @@ def rank_spans(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int =
     values, and ``n`` is the group's number of non-NULL values.
     """
     by = list(by)
-    counts = cut_lineage(
-        df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_count"))
-    )
-    edges = _edges(counts, value, buckets)
-    numeric = isinstance(counts.schema[value].dataType, NumericType)
-    key = F.col(value).cast("double") if numeric else F.col(value)
-    bucketed = counts.withColumn("_bucket", _bucket_expr(key, edges) if edges else F.lit(0))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_count"))
+    order = [F.col(c) for c in (*by, value)]
+    bucketed = cut_lineage(_by_range(counts, order, buckets).withColumn("_bucket", F.spark_partition_id()))
 
     sizes = bucketed.groupBy(*by, "_bucket").agg(F.sum("_count").alias("_size"))
     in_group = Window.partitionBy(*by).orderBy("_bucket")
@@ -145,7 +105,7 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    buckets: int = 256,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between the sorted values
     at position ``p * (n - 1)``, per group.  Returns ``by..., p, value``
@@ -191,7 +151,7 @@ def discrete_percentiles(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    buckets: int = 256,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact discrete percentiles: the smallest value whose share of rows at
     or below it reaches ``p``.  Returns ``by..., p, value`` in the value's
@@ -210,20 +170,24 @@ def discrete_percentiles(
     )
 
 
-def positions(df: DataFrame, value: str, buckets: int = 256) -> DataFrame:
+def positions(df: DataFrame, value: str, ranges: int | None = None) -> DataFrame:
     """``df`` with ``position``: the 0-based place of its ``value`` in
     ascending order, NULL last, for a column whose values are unique.
 
-    This is a global row number computed without a single-partition window:
-    the rank spans come from :func:`rank_spans` and are joined back on the
-    value; NULL rows follow all others.
+    This is a global row number computed without a single-partition window.  The rows are
+    sorted in ranges and written once with their place in their range; the sizes of the
+    ranges before it do the rest.
     """
-    spans = rank_spans(df.select(value), value, (), buckets).select(
-        F.col(value).alias("_v"), F.col("start").alias("_start")
+    order = F.col(value).asc_nulls_last()
+    # The number of the range is in the upper bits of this id, the place in it in the lower 33.
+    placed = stage(
+        _by_range(df, [order], ranges).sortWithinPartitions(order).withColumn("_id", F.monotonically_increasing_id()), "sorted"
     )
-    non_null = fact(df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1))))
-    joined = df.join(spans, df[value] == spans["_v"], "left")
-    return joined.select(
-        *[df[c] for c in df.columns],
-        F.coalesce(F.col("_start"), non_null).alias("position"),
+    bucket = F.shiftright("_id", 33)
+    sizes = placed.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_bucket", F.coalesce(before, F.lit(0)).alias("_offset"))
+    # One row for each range, so at most as many as there are shuffle partitions.
+    return placed.join(F.broadcast(offsets), bucket == F.col("_bucket")).select(
+        *df.columns, (F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias("position")
     )

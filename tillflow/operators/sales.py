@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import money_sum
 from tillflow.operators.clean import COMPLETE_LINE_COLUMNS
 from tillflow.operators.quantiles import rank_spans
+from tillflow.session import cut_lineage
 
 
 def week_start(d: Column) -> Column:
@@ -83,7 +84,7 @@ def location_ranking(clean: DataFrame) -> DataFrame:
         "avg_order_value",
         F.when(F.col("orders") != 0, F.col("revenue").cast("double") / F.col("orders")),
     )
-    ranked = descending_rank(per, "revenue")
+    ranked = descending_rank(cut_lineage(per), "revenue")
     return ranked.select(
         "location_id", "revenue", "orders", "avg_order_value", F.col("rank").cast("int").alias("revenue_rank")
     )

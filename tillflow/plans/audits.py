@@ -85,7 +85,7 @@ def currency_audit(spark: SparkSession, root: str) -> DataFrame:
 def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Totals of each gold table against the revenue of the lines it came from."""
     t = OrderTables(spark, root)
-    clean = stage(t.clean, "clean-lines")
+    clean = stage(t.clean.drop("line_id", "location_id", "is_reward"), "clean-lines")
     enriched = clean_ops.enrich_with_calendar(clean, t.silver_calendar)
     gold = {
         "fact_orders": clean_ops.fact_orders(enriched),
@@ -100,7 +100,7 @@ def gold_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def void_and_correction_audit(spark: SparkSession, root: str) -> DataFrame:
     """Void lines, the revenue they move and corrected order lines per store and month."""
-    return audit.void_and_correction_audit(OrderTables(spark, root).silver_lines)
+    return audit.void_and_correction_audit(OrderTables(spark, root).raw_lines)
 
 
 def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,13 @@ each a function of (spark, root)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators import dashboards as dash
 from tillflow.operators import marts
 from tillflow.operators import clean as clean_ops
 from tillflow.plans.stages import OrderTables
-from tillflow.session import cut_lineage, stage
+from tillflow.session import stage
 
 
 def _sales_summary(t: OrderTables) -> DataFrame:
@@ -24,21 +25,21 @@ def _item_performance(t: OrderTables) -> DataFrame:
     return marts.item_performance(t.clean)
 
 
-# The labelled customers, brand recency and flagged items feed charts that
-# read them in several passes (bounds, then bins; quartiles, then whiskers),
-# so each is checkpointed once: one row per customer, brand or item.
+# Charts read the labelled customers, brand recency and flagged items in several passes
+# (bounds, then bins; quartiles, then whiskers).  Each of the three is a light plan over a
+# table that its operator has written once: one row per customer, brand or item.
 
 
 def _with_status(t: OrderTables) -> DataFrame:
-    return cut_lineage(dash.loyalty_status_fallback(_customer_metrics(t)))
+    return dash.loyalty_status_fallback(_customer_metrics(t))
 
 
 def _recency(t: OrderTables) -> DataFrame:
-    return cut_lineage(dash.brand_recency(_sales_summary(t)))
+    return dash.brand_recency(t.enriched)
 
 
 def _flagged(t: OrderTables) -> DataFrame:
-    return cut_lineage(dash.below_median_price_flag(_item_performance(t)))
+    return dash.below_median_price_flag(_item_performance(t))
 
 
 def safe_sales_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -79,11 +80,12 @@ def weekly_brand_series(spark: SparkSession, root: str) -> DataFrame:
 def kpi_overview(spark: SparkSession, root: str) -> DataFrame:
     """Home page figures."""
     t = OrderTables(spark, root)
-    clean = stage(t.clean, "clean-lines")
+    needed = ["order_id", "customer_id", "menu_item_id", "item_name", "category", "order_date", "quantity", "line_revenue"]
+    clean = stage(t.clean.select(*needed), "overview-lines")
     enriched = clean_ops.enrich_with_calendar(clean, t.silver_calendar)
-    return dash.kpi_overview(
-        marts.sales_summary(enriched), marts.customer_metrics(enriched), marts.item_performance(clean)
-    )
+    # Totals over the sales mart are totals over its lines.
+    sales = enriched.select(F.col("quantity").alias("total_quantity"), F.col("line_revenue").alias("total_sales"))
+    return dash.kpi_overview(sales, marts.customer_metrics(enriched), marts.item_performance(clean))
 
 
 def kpi_customers(spark: SparkSession, root: str) -> DataFrame:
