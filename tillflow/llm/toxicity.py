@@ -109,12 +109,9 @@ def fit(
     places_count = 1 << PLACES_BITS
     if len(np.unique(labels)) < 2:
         return PieceModel(bias, np.zeros(places_count, np.float32))
-    texts = np.zeros(places_count, np.int32)
+    seen = np.zeros(places_count, bool)
     for place in places:
-        texts[place] += 1
-    common = texts >= LEAST_TEXTS
-    shares = [part[common[place]] for place, part in zip(places, shares)]
-    places = [place[common[place]] for place in places]
+        seen[place] = True
     rng = np.random.default_rng(0)
     vectors = rng.uniform(-1 / size, 1 / size, (places_count, size)).astype(np.float32)
     softmax = np.zeros((2, size), np.float32)
@@ -143,7 +140,7 @@ def fit(
             for parameter, past, gradient in ((softmax, past_softmax, error.T @ means), (offset, past_offset, error.sum(0))):
                 past += gradient**2
                 parameter -= rate * gradient / np.sqrt(past)
-    return PieceModel(float(offset[1] - offset[0]), np.where(common, vectors @ (softmax[1] - softmax[0]), 0).astype(np.float32))
+    return PieceModel(float(offset[1] - offset[0]), np.where(seen, vectors @ (softmax[1] - softmax[0]), 0).astype(np.float32))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0) -> PieceModel:
@@ -165,15 +162,34 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, folds: int = 5, fol
     chosen = toxic.union(others)
     texts = training_texts(docs, chosen).select(F.col("id").cast("long"), "text", "label")
     rows = texts.mapInArrow(run, "id long, places array<int>, shares array<float>, label int").toArrow()
-    lists = {c: [x for chunk in rows[c].chunks for x in _views(chunk)] for c in ("places", "shares")}
     labels_of, ids = rows["label"].to_numpy(), rows["id"].to_numpy()
-    order = np.lexsort((list(map(len, lists["places"])), labels_of, ids))
-    return fit([lists["places"][i] for i in order], [lists["shares"][i] for i in order], labels_of[order])
+    batches = rows.select(["places", "shares"]).to_batches()
+    del rows
+    places, shares, sizes = common_pieces(batches)
+    order = np.lexsort((sizes, labels_of, ids))
+    return fit([places[i] for i in order], [shares[i] for i in order], labels_of[order])
+
 
+def common_pieces(batches: list[pa.RecordBatch]) -> tuple[list[np.ndarray], list[np.ndarray], list[int]]:
+    """Places and shares of the pieces that at least ``LEAST_TEXTS`` texts have, and how many each text had.
 
-def _views(chunk: pa.ListArray) -> list[np.ndarray]:
-    """The lists of a chunk as arrays that share its memory."""
-    return np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1]) if len(chunk) else []
+    Empties the list of batches, so that the driver never holds all pieces twice.
+    """
+    texts = np.zeros(1 << PLACES_BITS, np.int32)
+    for batch in batches:
+        np.add.at(texts, batch.column("places").flatten().to_numpy(), 1)
+    common = texts >= LEAST_TEXTS
+    places, shares, sizes = [], [], []
+    while batches:
+        batch = batches.pop(0)
+        lengths = batch.column("places").value_lengths().to_numpy()
+        place, share = (batch.column(c).flatten().to_numpy() for c in ("places", "shares"))
+        for end, length in zip(np.cumsum(lengths), lengths):
+            kept = common[place[end - length : end]]
+            places.append(place[end - length : end][kept])
+            shares.append(share[end - length : end][kept])
+        sizes += lengths.tolist()
+    return places, shares, sizes
 
 
 def score_toxicity(docs: DataFrame, model: PieceModel, columns: list[str], text_col: str = "text") -> DataFrame:
