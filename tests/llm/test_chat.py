@@ -54,3 +54,17 @@ def test_rows_by_turn(spark):
         3: ([("user", "same"), ("user", "same")], ""), 4: ([("assistant", "word " * 99_999)], "word " * 99_999),
     }
     assert result(table.limit(0)) == {}
+
+
+def test_very_long_turns_and_unreadable_records(spark):
+    size = 20_000_001
+    rows = spark.range(0, 1, 1, 1).selectExpr("id conv_id", "0L turn", "'assistant' role", f"repeat(char(97 + id), {size}) text")
+    as_rows = canonical_turns(chats_from_rows(rows), "record")
+    as_json = canonical_turns(rows.selectExpr("conv_id", "to_json(struct('p' prompt, text completion)) record"), "record")
+    for chats, n_turns in ((as_rows, 1), (as_json, 2)):
+        found = read_formatted_chats(format_chats(chats, "conv_id"), "conv_id").selectExpr("size(turns) n", "length(loss_text) chars").collect()
+        assert [tuple(r) for r in found] == [(n_turns, size)]
+    odd = spark.createDataFrame([(1, "{broken"), (2, '{"messages": []}'), (3, '{"turns": [{"role": "user", "text": "a"}]}')], "id long, record string")
+    formatted = format_chats(canonical_turns(odd, "record"), "id")
+    assert {r.id: r.formatted for r in formatted.collect()} == {1: None, 2: None, 3: "[INST] a [/INST]\n"}
+    assert {r.id: r.turns and len(r.turns) for r in read_formatted_chats(formatted, "id").collect()} == {1: None, 2: None, 3: 1}

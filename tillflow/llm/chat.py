@@ -19,8 +19,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 TURNS = "array<struct<role: string, text: string>>"
+#: Spark's JSON functions give up on longer strings unless told otherwise.
+_STRING_LIMIT = 20_000_000
+#: Bytes that a variant value can hold.
+_VARIANT_LIMIT = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -78,14 +83,27 @@ def _schema_text(paths: tuple[str, ...]) -> str:
     return show("")
 
 
+def _parsed(record: Column) -> Column:
+    """The variant value of a JSON text, NULL if it is broken."""
+    value, size = F.try_parse_json(record), F.octet_length(record)
+    long = F.from_json(record, "variant", {"maxStringLen": str((1 << 31) - 1)})
+    too_large = F.raise_error(F.concat(F.lit("a chat can't be read from JSON of this many bytes: "), size.cast("string"))).cast("variant")
+    return F.when(value.isNotNull() | (size <= _STRING_LIMIT), value).when(size <= _VARIANT_LIMIT, long).otherwise(F.when(record.isNotNull(), too_large))
+
+
 def canonical_turns(chats: DataFrame, record_col: str, layouts: dict[tuple[str, ...], Messages | Fields] = LAYOUTS) -> DataFrame:
-    """``chats`` with its JSON texts replaced by ``turns``, an array of (role, text), and ``layout``.
+    """``chats`` with its records replaced by ``turns``, an array of (role, text), and ``layout``.
 
-    ``layout`` is the fingerprint.  A record of an unknown layout, a broken or a NULL one has
-    NULL ``turns``, so the caller can count and keep them.  A NULL role or text is empty.
+    Records are JSON texts, or arrays of (role, text), which are taken as they are, whatever
+    their size.  ``layout`` is the fingerprint.  A record of an unknown layout, a broken or a
+    NULL one has NULL ``turns``, so the caller can count and keep them.  A NULL role or text
+    is empty.  A JSON text too large to be read (128 MB) is an error.
     """
     names = [c for c in chats.columns if c != record_col]
-    value = F.try_parse_json(chats[record_col])
+    if isinstance(chats.schema[record_col].dataType, ArrayType):
+        layout = F.xxhash64(F.lit(_schema_text(("turns", "turns[]", "turns[].role", "turns[].text"))))
+        return chats.select(*[chats[c] for c in names], chats[record_col].cast(TURNS).alias("turns"), layout.alias("layout"))
+    value = _parsed(chats[record_col])
     read = chats.select(*[chats[c] for c in names], value.alias("_record")).withColumn("layout", F.xxhash64(_paths(F.schema_of_variant("_record"))))
     filled = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     said = lambda role, text: lambda entry: filled(entry[role], entry[text])
@@ -156,12 +174,13 @@ def read_chat(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_chats(chats: DataFrame, id_col: str) -> DataFrame:
-    """``turns`` of each row as (id, ``formatted``, ``loss_spans``); NULL turns are an empty chat."""
+    """``turns`` of each row as (id, ``formatted``, ``loss_spans``), both NULL for NULL turns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            written = [write_chat([(t["role"] or "", t["text"] or "") for t in turns.as_py() or []]) for turns in batch.column("turns")]
-            spans = [[{"from": a, "to": b} for a, b in own] for _, own in written]
+            chats = (turns.as_py() for turns in batch.column("turns"))
+            written = [(None, None) if turns is None else write_chat([(t["role"] or "", t["text"] or "") for t in turns]) for turns in chats]
+            spans = [own and [{"from": a, "to": b} for a, b in own] for _, own in written]
             kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([text for text, _ in written], pa.string()), pa.array(spans, kind)], names=["id", "formatted", "loss_spans"])
 
@@ -173,13 +192,17 @@ def format_chats(chats: DataFrame, id_col: str) -> DataFrame:
 def read_formatted_chats(formatted: DataFrame, id_col: str) -> DataFrame:
     """Reads back (id, ``turns``, ``loss_text``, ``formatted_chars``).
 
-    ``loss_text`` is all text under the loss spans, unescaped.
+    ``loss_text`` is all text under the loss spans, unescaped.  A NULL chat stays NULL.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turns, losses = [], []
             for text, spans in zip(batch.column("formatted").to_pylist(), batch.column("loss_spans").to_pylist()):
+                if text is None:
+                    turns.append(None)
+                    losses.append(None)
+                    continue
                 turns.append([{"role": role, "text": said} for role, said in read_chat(text)])
                 losses.append("".join(unescape(text[s["from"] : s["to"]]) for s in spans))
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -190,7 +213,7 @@ def read_formatted_chats(formatted: DataFrame, id_col: str) -> DataFrame:
 
 
 def chats_from_rows(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Rows by turn (id, turn, role, text) as one record for each chat: (id, ``record``).
+    """Rows by turn (id, turn, role, text) as one record for each chat: (id, ``record``: its turns).
 
     Turns are put in order of their number, NULL first, then of role and text.  A chat is one
     training example and is held whole by one task.
@@ -200,4 +223,4 @@ def chats_from_rows(rows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     )
     ordered = F.array_sort(F.collect_list(entry))
     turns = F.transform(ordered, lambda e: F.struct(e["role"].alias("role"), e["text"].alias("text")))
-    return rows.groupBy(id_col).agg(F.to_json(F.struct(turns.alias("turns"))).alias("record"))
+    return rows.groupBy(id_col).agg(turns.alias("record"))

@@ -31,9 +31,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Formats chats of any known layout (conv_id, ``record`` as JSON) and reads the result back."""
-    formatted = chat.format_chats(chat.canonical_turns(records, "record"), "conv_id")
+def chat_digests(chats: DataFrame) -> DataFrame:
+    """Formats chats (conv_id, ``turns``) and reads the result back."""
+    formatted = chat.format_chats(chats, "conv_id")
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return chat.read_formatted_chats(formatted, "conv_id").select(
         "conv_id",
