@@ -48,3 +48,9 @@ def test_odd_texts_and_tables(spark):
     model = train_toxicity_model(docs, none)
     assert [r.score for r in score_toxicity(docs, model, ["score"]).collect()] == [0.5] * 3
     assert score_toxicity(docs.limit(0), model, ["doc_id"]).collect() == []
+
+
+def test_clean_labels_alone_give_low_scores(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "concat('plain words number ', id) text")
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "0 toxic"))
+    assert max(r.score for r in score_toxicity(docs, model, ["doc_id"]).collect()) < 0.01

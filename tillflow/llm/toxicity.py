@@ -24,8 +24,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tillflow.llm.labelled import choose_rows, training_texts
 from tillflow.llm.word_arrays import ALPHANUMERIC, find_words, text_slices
 
-#: Toxic rows to learn from at most, and other rows for each of them.
+#: Toxic rows and other rows to learn from at most.
 TOXIC_ROWS = 1_700
+OTHER_ROWS = 5_100
+#: Other rows for each toxic one in a pass of the training.
 OTHERS_PER_TOXIC = 3
 #: Numbered places for vectors of pieces, as a power of two.
 PLACES_BITS = 20
@@ -102,7 +104,9 @@ def fit(
 ) -> PieceModel:
     """Stochastic gradient steps, each scaled by the past gradients of its parameter.
 
-    Without rows, or with a single label, every text gets the share of label 1.
+    Where label 1 is rare, a pass takes all its rows and the next few of the others, so that
+    all others are learnt from without outweighing it.  Without rows, or with a single
+    label, every text gets the share of label 1.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = float(np.log(share / (1 - share)))
@@ -118,8 +122,16 @@ def fit(
     offset = np.array([0.0, bias])
     past_vectors, past_softmax, past_offset = np.full(places_count, 1e-8, np.float32), np.full((2, size), 1e-8), np.full(2, 1e-8)
     filled = np.flatnonzero([len(place) > 0 for place in places])
+    rare, others = filled[labels[filled] == 1], filled[labels[filled] != 1]
+    taken = 0
+    if 0 < OTHERS_PER_TOXIC * len(rare) < len(others):
+        # Very few rows are repeated to fill a batch.
+        rare = np.resize(rare, max(len(rare), min(batch // (1 + OTHERS_PER_TOXIC), len(others) // OTHERS_PER_TOXIC)))
+        taken, others = OTHERS_PER_TOXIC * len(rare), rng.permutation(others)
+        offset[1] = -np.log(OTHERS_PER_TOXIC)
     while steps > 0 and len(filled):
-        order = rng.permutation(filled)
+        order = rng.permutation(np.append(rare, others[:taken]) if taken else filled)
+        others = np.roll(others, -taken)
         for at in range(0, len(order), batch):
             steps -= 1
             rows = order[at : at + batch]
@@ -158,7 +170,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, folds: int = 5, fol
             )
 
     toxic = choose_rows(labels.where("toxic = 1"), "toxic", folds, fold, TOXIC_ROWS)
-    others = choose_rows(labels.where("toxic = 0"), "toxic", folds, fold, OTHERS_PER_TOXIC * toxic.count())
+    others = choose_rows(labels.where("toxic = 0"), "toxic", folds, fold, OTHER_ROWS)
     chosen = toxic.union(others)
     texts = training_texts(docs, chosen).select(F.col("id").cast("long"), "text", "label")
     rows = texts.mapInArrow(run, "id long, places array<int>, shares array<float>, label int").toArrow()
