@@ -57,3 +57,10 @@ def test_training_rows_are_bounded_and_outside_the_fold(spark):
     labels = spark.range(500).selectExpr("id doc_id", "1 quality")
     rows = training_texts(docs, choose_rows(labels, "quality", 3, 1, 50)).collect()
     assert len(rows) == 50 and all(zlib.crc32(r.text.encode()) % 3 != 1 for r in rows)
+
+
+def test_a_repeated_id_gives_one_training_row(spark):
+    docs = spark.range(900).selectExpr("if(id < 800, 1000, id) doc_id", "cast(id as string) text")
+    labels = docs.selectExpr("doc_id", "1 quality").distinct()
+    rows = training_texts(docs, choose_rows(labels, "quality", 1, 1, 500)).collect()
+    assert len(rows) == len({r.id for r in rows}) == 101

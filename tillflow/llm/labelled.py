@@ -26,6 +26,9 @@ def choose_rows(labels: DataFrame, label: str, folds: int, fold: int, limit: int
 
 
 def training_texts(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text, label) of the chosen rows.  Their number is bounded, so they may be sent to all tasks."""
+    """(id, text, label) of the chosen rows.  Their number is bounded, so they may be sent to all tasks.
+
+    Of several documents with the same id the one with the smallest text is taken.
+    """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    return texts.join(F.broadcast(chosen), "id")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).select("id", "text", "label")
