@@ -81,3 +81,18 @@ def test_index_finds_every_place():
     for w, (row, size) in enumerate(zip(windows, lengths)):
         expected = [i for i in range(len(symbols) - size + 1) if (symbols[i : i + size] == row[-size:]).all()]
         assert found.get(w, []) == expected
+
+
+def test_blocks_are_searched_one_at_a_time(spark, monkeypatch):
+    events, read, write = [], decontaminate._blocks, decontaminate.stage
+
+    def blocks(*args):
+        for block in read(*args):
+            events.append("read")
+            yield block
+
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(decontaminate, "_blocks", blocks)
+    monkeypatch.setattr(decontaminate, "stage", lambda *args: events.append("write") or write(*args))
+    assert result(spark, [(1, "one two three four")], [(1, "one"), (2, "three four"), (3, "two")]) == [(1, 4, 4, ["1", "2", "3"])]
+    assert events == ["read", "read", "write", "read", "write"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.llm.word_arrays import ALPHANUMERIC, find_words, text_slices
+from tillflow.session import stage
 
 #: Text of a shard, and of a block of the benchmark, in bytes.
 SHARD_BYTES = 1 << 20
@@ -260,7 +262,12 @@ def find_benchmark_passages(
     blocks = iter(_blocks(benchmark, item_id_col, item_text_col, window))
     # Without a benchmark the words are counted all the same.
     first = next(blocks, None) or Block(np.zeros(1, np.uint64), np.full((1, 1), 2), np.ones(1, np.int64), [None], np.array([0, 1]))
-    for block in (first, *blocks):
+    sent = None
+    for block in chain([first], blocks):
+        if sent:
+            # Written between blocks, so that neither the tasks nor the driver hold all of them.
+            rows = stage(rows, "benchmark_block")
+            sent.destroy()
         sent = docs.sparkSession.sparkContext.broadcast(block)
         rows = rows.mapInArrow(lambda batches, sent=sent: _search(batches, sent.value), schema)
     return rows.drop("text")
