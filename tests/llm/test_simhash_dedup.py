@@ -88,7 +88,7 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     found = near_duplicate_groups(table(spark, rows)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 2), (2, 2), (5, 2), (5, 2)]
     kept = drop_near_duplicates(table(spark, rows)).collect()
-    assert sorted((r.doc_id or 0, r.text, r.fingerprint) for r in kept) == [(0, "a b c d", "other"), (0, "z", "other"), (2, "a b c d", "other")]
+    assert sorted((r.doc_id or 0, r.text, r.fingerprint) for r in kept) == [(0, "z", "other"), (2, "a b c d", "other")]
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
 
@@ -98,3 +98,11 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame(chain + star + [(None, 4)], "a long, b long")
     found = {r.node: r.root for r in components(links).collect()}
     assert found == {i: 100 for i in range(101, 141)} | {i: 3 for i in [7, *range(200, 260)]}
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids(spark):
+    base = " ".join(f"w{i}" for i in range(400))
+    near = [base, base.upper(), base + " ", base.replace("w7 ", "W7 ")]
+    rows = [(1, t) for t in near] + [(None, base), (1, "something else altogether"), (None, "no id"), (None, "NO id")]
+    kept = drop_near_duplicates(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().strip()) for r in kept) == [(0, "no id"), (1, "something else altogether"), (1, base)]

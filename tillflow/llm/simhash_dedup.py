@@ -33,6 +33,8 @@ from tillflow.llm.rows import keep_versions, parts, row_version
 from tillflow.session import stage
 
 SEED = 42
+#: Fingerprints of a shard that are searched by tree.
+SHARD_LIMIT = 4096
 _BLOCK = 1 << 16
 
 
@@ -172,23 +174,13 @@ def _crowded_links(values: DataFrame, radius: int) -> DataFrame:
     return met.select(F.explode("all").alias("a"), F.array_min("all").alias("b"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    shingle_words: int = 3,
-    radius: int = 2,
-    shard_limit: int = 4096,
-) -> DataFrame:
-    """One row for each row of ``docs``: id, ``fingerprint`` (16 hex digits), ``component_id``, ``version``.
+def _rooted(prints: DataFrame, radius: int, shard_limit: int) -> DataFrame:
+    """(fingerprint, ``first``, ``root``): its first row by id and version, and the name of its group.
 
-    ``component_id`` is the smallest id that can be reached over links, the row's own
-    included.  NULL, empty and blank texts have fingerprint zero and are linked like any
-    other.  NULL ids are grouped, but never name a group: a group without any id has NULL.
-    Repeated rows and ids each get their row.  Other columns are not read.
+    Rows without an id come after all others.
     """
-    prints = stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
+    row = F.struct(F.col("id").isNull().alias("missing"), "id", "version")
+    distinct = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
 
     blocks = radius + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -210,8 +202,27 @@ def near_duplicate_groups(
         links = links.union(_crowded_links(crowded, radius))
 
     roots = distinct.join(components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    roots = roots.select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
-    names = roots.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    return roots.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 3,
+    radius: int = 2,
+    shard_limit: int = SHARD_LIMIT,
+) -> DataFrame:
+    """One row for each row of ``docs``: id, ``fingerprint`` (16 hex digits), ``component_id``, ``version``.
+
+    ``component_id`` is the smallest id that can be reached over links, the row's own
+    included.  NULL, empty and blank texts have fingerprint zero and are linked like any
+    other.  NULL ids are grouped, but never name a group: a group without any id has NULL.
+    Repeated rows and ids each get their row.  Other columns are not read.
+    """
+    prints = stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    roots = _rooted(prints, radius, shard_limit)
+    names = roots.groupBy("root").agg(F.min("first")["id"].alias("component_id"))
     named = roots.join(names, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col),
@@ -222,10 +233,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` that name their group, with all their columns.
+    """One row of ``docs`` for each group, with all its columns.
 
-    Rows without an id can't name a group and stay.
+    It is the one with the smallest id.  Where rows share that id, or none has one, a hash of
+    id and text decides.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col, shingle_words, radius)
-    kept = groups.where(F.col(id_col).isNull() | (F.col(id_col) == F.col("component_id")))
-    return keep_versions(docs, kept.select("version").distinct(), id_col, text_col)
+    prints = stage(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    kept = _rooted(prints, radius, SHARD_LIMIT).groupBy("root").agg(F.min("first")["version"].alias("version"))
+    return keep_versions(docs, kept, id_col, text_col)
