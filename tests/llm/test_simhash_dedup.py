@@ -106,3 +106,11 @@ def test_one_row_of_a_group_stays_whatever_its_ids(spark):
     rows = [(1, t) for t in near] + [(None, base), (1, "something else altogether"), (None, "no id"), (None, "NO id")]
     kept = drop_near_duplicates(table(spark, rows)).collect()
     assert sorted((r.doc_id or 0, r.text.lower().strip()) for r in kept) == [(0, "no id"), (1, "something else altogether"), (1, base)]
+
+
+def test_other_radii_in_crowded_shards(spark):
+    rows = near_texts(60)
+    prints = [(i, slow_fingerprint(t)) for i, t in rows]
+    for radius in (0, 1, 3, 4):
+        found = near_duplicate_groups(table(spark, rows), radius=radius, shard_limit=1).collect()
+        assert {r.doc_id: r.component_id for r in found} == smallest_reachable(prints, radius)

@@ -165,13 +165,18 @@ def _crowded_links(values: DataFrame, radius: int) -> DataFrame:
     Two fingerprints that differ in two bits both lie one bit away from a third value, so
     each is filed under itself and its 64 neighbours at one bit.  At most 65 fingerprints
     can meet under one value, and those that meet differ in two bits at most.
+
+    Other radii are halved likewise, and each further step files a fingerprint under 65 times
+    as many values.  With an odd radius one of the two lies a bit closer to the value
+    between, so fingerprints that meet are linked through a close one, if there is any.
     """
-    if radius != 2:
-        raise ValueError("crowded shards need a radius of 2; raise shard_limit")
     near = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
-    filed = values.select("a", F.explode(near).alias("flip")).select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("at"))
-    met = filed.groupBy("at").agg(F.collect_set("a").alias("all")).where(F.size("all") > 1)
-    return met.select(F.explode("all").alias("a"), F.array_min("all").alias("b"))
+    filed = values.select("a", F.col("a").alias("at"))
+    for _ in range((radius + 1) // 2):
+        filed = filed.select("a", "at", F.explode(near).alias("flip")).select("a", F.col("at").bitwiseXOR(F.col("flip")).alias("at"))
+    close = F.when(F.bit_count(F.col("a").bitwiseXOR(F.col("at"))) <= radius // 2, F.col("a"))
+    met = filed.groupBy("at").agg(F.collect_set("a").alias("all"), F.min(close).alias("close")).where((F.size("all") > 1) & F.col("close").isNotNull())
+    return met.select(F.explode("all").alias("a"), F.col("close").alias("b"))
 
 
 def _rooted(prints: DataFrame, radius: int, shard_limit: int) -> DataFrame:
