@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, chat, decontaminate, exact_dedup, quality, simhash_dedup, substring_dedup, token_counts, toxicity, warc
+from tillflow.llm import bpe, chat, decontaminate, exact_dedup, packing, quality, simhash_dedup, substring_dedup, token_counts, toxicity, warc
 from tillflow.llm.labelled import held_out
 from tillflow.session import fresh_folder
 
@@ -114,3 +114,11 @@ def token_totals_after(spark: SparkSession, snapshots: list[DataFrame]) -> DataF
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its fingerprint over three-word shingles, and the group reached over at most two differing bits."""
     return simhash_dedup.near_duplicate_groups(table(spark, root, "documents"), shingle_words=3, radius=2).drop("version")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: its tokens, and its place among sequences of 1024 tokens."""
+    ranks, special = packing.vocabulary_files(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    pieces = packing.cut_into_pieces(docs, ranks, end_id=2, length=1024, special=special)
+    return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), room=1024)
