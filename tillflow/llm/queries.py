@@ -7,8 +7,11 @@ corpora can be compared.  Vocabulary files come from the folder in ``TOKENIZER_D
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +125,30 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     pieces = packing.cut_into_pieces(docs, ranks, end_id=2, length=1024, special=special)
     return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), room=1024)
+
+
+def _ends_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the ids that end at each node, from rows sorted by node and id."""
+    names = ["node", "ends_sha256"]
+    node, digest = None, None
+    for batch in batches:
+        done = []
+        for at, chat in zip(batch.column("node").to_pylist(), batch.column("conv_id").to_pylist()):
+            if at != node:
+                if digest:
+                    done.append((node, digest.hexdigest()))
+                node, digest = at, hashlib.sha256(str(chat).encode())
+            else:
+                digest.update(f",{chat}".encode())
+        yield pa.RecordBatch.from_arrays([pa.array([d[0] for d in done], pa.binary()), pa.array([d[1] for d in done], pa.string())], names=names)
+    if digest:
+        yield pa.RecordBatch.from_arrays([pa.array([node], pa.binary()), pa.array([digest.hexdigest()], pa.string())], names=names)
+
+
+def trie_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per node of a trie of conversations: its counts, and a digest of the conversations that end there.
+
+    The ids are streamed in order, so that any number of them may end at one node.
+    """
+    digests = ends.repartition("node").sortWithinPartitions("node", "conv_id").mapInArrow(_ends_digests, "node binary, ends_sha256 string")
+    return nodes.join(digests, "node", "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"]).drop("node")
