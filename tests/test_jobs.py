@@ -31,6 +31,23 @@ def test_full_refresh_rerun_is_idempotent(spark, roots, tmp_path):
     assert "order_date=__HIVE_DEFAULT_PARTITION__" in partitions
 
 
+def test_gold_is_left_alone_when_silver_fails_and_a_restart_mends_all(spark, roots, tmp_path, monkeypatch):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.full_refresh(spark, str(tmp_path / "nothing landed"), silver, gold)
+    assert not os.path.exists(gold)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.marts, "customer_metrics", lambda fact: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.full_refresh(spark, roots["odd"], silver, gold)
+    assert os.path.exists(f"{gold}/fact_orders") and not os.path.exists(f"{gold}/weekly_trends")
+    rows = jobs.full_refresh(spark, roots["odd"], silver, gold).collect()
+    whole = jobs.full_refresh(spark, roots["odd"], f"{silver}_new", f"{gold}_new").collect()
+    assert rows == whole
+    for name in jobs.GOLD_TABLES:
+        assert_same_rows(_table(spark, f"{gold}/{name}"), _table(spark, f"{gold}_new/{name}"), name)
+
+
 def test_gold_fails_naming_missing_columns_before_writing(spark, roots, tmp_path):
     silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
     jobs.build_silver(spark, roots["sf0.001"], silver)

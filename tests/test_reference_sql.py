@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tillflow.operators import analytics_sql, audit_sql, dashboards_sql, feeds_sql, gold_sql
+from tillflow.operators import analytics_sql, audit_sql, dashboards_sql, feeds_sql, gold_sql, sales_sql
 from tillflow.plans import analytics, audits, dashboards, gold, job_runs, jobs_sql, streams
 
 GOLD = [
@@ -96,6 +96,10 @@ FEEDS = [
     ("store_feed_gaps", audits.store_feed_gaps, feeds_sql.STORE_FEED_GAPS_SQL),
     ("items_bought_together", analytics.items_bought_together, feeds_sql.ITEMS_BOUGHT_TOGETHER_SQL),
     ("line_quarantine", job_runs.line_quarantine, feeds_sql.LINE_QUARANTINE_SQL),
+    ("incremental_daily_refresh", job_runs.incremental_daily_refresh, sales_sql.INCREMENTAL_DAILY_REFRESH_SQL),
+    ("customer_status_history", job_runs.customer_status_history, sales_sql.CUSTOMER_STATUS_HISTORY_SQL),
+    ("sales_cube", analytics.sales_cube, sales_sql.SALES_CUBE_SQL),
+    ("streaming_order_revenue", streams.streaming_order_revenue, analytics_sql.ORDER_NET_REVENUE_SQL),
 ]
 
 CASES = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sketches
+from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sales_cube as cube, sales_forecast, sketches
 from tillflow.plans.stages import OrderTables
 
 
@@ -133,3 +133,13 @@ def option_popularity(spark: SparkSession, root: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """How often two menu items are ordered together, and how that compares with chance."""
     return baskets.items_bought_together(OrderTables(spark, root).clean)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with all subtotals by month, brand and store."""
+    return cube.sales_cube(OrderTables(spark, root).clean)
+
+
+def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily revenue of each store over the last four weeks, made from earlier lines."""
+    return sales_forecast.store_sales_forecast(OrderTables(spark, root).clean)

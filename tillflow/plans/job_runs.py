@@ -8,9 +8,13 @@ manifest or, for the refresh, the refreshed table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.plans import jobs
+from tillflow.plans import daily_refresh, gold_model, jobs
+from tillflow.plans.stages import OrderTables
 from tillflow.session import fresh_folder
 from tillflow.sources.raw import RAW_TABLES, read_raw
 
@@ -18,6 +22,9 @@ from tillflow.sources.raw import RAW_TABLES, read_raw
 REFRESH_FROM = "2024-12-01"
 REFRESH_TO = "2024-12-31"
 
+# Days of arrivals merged by one run of the incremental refresh.
+RUN_DAYS = 31
+
 REFRESHED_COLUMNS = ("line_id", "order_id", "customer_id", "brand", "price", "qty", "order_ts", "order_date")
 
 
@@ -65,3 +72,24 @@ def silver_date_refresh(spark: SparkSession, root: str) -> DataFrame:
     jobs.build_silver(spark, root, silver)
     refreshed = jobs.refresh_silver_dates(spark, root, f"{silver}/order_items", REFRESH_FROM, REFRESH_TO)
     return refreshed.select(*REFRESHED_COLUMNS)
+
+
+def incremental_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all arrived lines, a month of arrivals in each run; returns the sales table."""
+    arrivals, store = OrderTables(spark, root).arrivals, fresh_folder(spark, "daily-store")
+    first, last = arrivals.agg(F.min(F.to_date("arrived_at")), F.max(F.to_date("arrived_at"))).first()
+    while first is not None and first <= last:
+        end = first + timedelta(days=RUN_DAYS - 1)
+        daily_refresh.merge_arrivals(spark, arrivals, store, first, end)
+        first = end + timedelta(days=1)
+    return daily_refresh.read_sales(spark, store)
+
+
+def publish_gold_model(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the gold model in a new store; returns the rows written by table."""
+    return gold_model.publish_gold_model(spark, root, fresh_folder(spark, "gold-model"))
+
+
+def customer_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the customer history, and the order lines with the status valid at their time; returns the history."""
+    return jobs.write_status_history(spark, root, fresh_folder(spark, "status-history"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import clean as clean_ops
 from tillflow.operators import conform, feeds, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
+from tillflow.operators.status_history import customer_status_history, with_status_at_order
 from tillflow.session import configure, stage
 from tillflow.sources import sinks
 from tillflow.sources.files import csv_header_scan, csv_permissive_scan
@@ -146,6 +147,17 @@ def quarantine_lines(spark: SparkSession, raw_root: str, quarantine_path: str) -
     return spark.read.parquet(quarantine_path)
 
 
+def write_status_history(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Replace two tables: ``customer_history``, the spans of card and membership, and ``order_items``,
+    the silver lines with the card and status valid at their time.  Returns the history."""
+    configure(spark)
+    lines = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
+    sinks.overwrite_parquet(customer_status_history(lines), _path(out_root, "customer_history"))
+    history = spark.read.parquet(_path(out_root, "customer_history"))
+    sinks.overwrite_partitioned(with_status_at_order(lines, history), _path(out_root, "order_items"), ["order_date"])
+    return history
+
+
 # Gold.
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import configure, fresh_folder
-from tillflow.sources.raw import RAW_LINES
-from tillflow.streaming import daily_brand_sales, line_dedup, line_ingest
+from tillflow.sources.raw import RAW_LINES, RAW_OPTIONS
+from tillflow.streaming import daily_brand_sales, line_dedup, line_ingest, order_revenue
 
 LINE_FILE = f"{RAW_LINES}.parquet"
 
@@ -39,3 +39,12 @@ def streaming_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     work = fresh_folder(spark, "stream-dedup")
     return line_dedup.run_line_dedup(spark, root, f"{work}/lines", f"{work}/checkpoint", LINE_FILE)
+
+
+def streaming_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream lines and options into net revenue per order; returns the orders."""
+    configure(spark)
+    work = fresh_folder(spark, "stream-orders")
+    return order_revenue.run_order_revenue(
+        spark, root, root, f"{work}/orders", f"{work}/checkpoint", lines_filter=LINE_FILE, options_filter=f"{RAW_OPTIONS}.parquet"
+    )
