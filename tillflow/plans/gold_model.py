@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import clean, customers, marts, options, sales
-from tillflow.plans.jobs import build_silver
+from tillflow.plans.jobs import silver_frames
 from tillflow.plans.stages import OrderTables
 from tillflow.session import configure
 from tillflow.sources.catalog import publish, published
+from tillflow.sources.raw import RAW_TABLES, read_raw
 from tillflow.sources.sinks import manifest, overwrite_parquet
 
 
@@ -66,7 +67,8 @@ def publish_gold_model(spark: SparkSession, raw_root: str, store: str) -> DataFr
     configure(spark)
     version, _ = published(spark, f"{store}/commits")
     folder = f"{store}/{uuid.uuid4().hex}"
-    build_silver(spark, raw_root, f"{folder}/silver")
+    for name, frame in silver_frames({name: read_raw(spark, raw_root, name) for name in RAW_TABLES}).items():
+        overwrite_parquet(frame, f"{folder}/silver/{name}")
     tables = OrderTables.from_silver(spark, f"{folder}/silver")
     written = lambda name: spark.read.parquet(f"{folder}/{name}")
     rows = [(name, overwrite_parquet(make(tables, written), f"{folder}/{name}")) for name, make in TABLES.items()]
