@@ -32,13 +32,13 @@ def test_closer_than_the_week_before(spark, roots):
 
 def test_a_steady_week_is_continued_and_later_lines_are_not_used(spark):
     first = date(2024, 1, 1)
-    steady = [("R1", first + timedelta(n), Decimal(10 * (n % 7))) for n in range(200)]
-    young = [("R2", first + timedelta(n), Decimal(5)) for n in range(165, 172)]
+    steady = [("R1", first + timedelta(n), Decimal(10 * (n % 7))) for n in range(400)]
+    young = [("R2", first + timedelta(n), Decimal(0)) for n in range(365, 372)]
     table = lambda rows: spark.createDataFrame(rows, "location_id string, order_date date, line_revenue decimal(31,2)")
     found = {(r.location_id, r.forecast_date): r.predicted_revenue for r in store_sales_forecast(table(steady + young)).collect()}
     assert len(found) == 56
-    assert all(abs(found["R1", day] - float(value)) < 1e-6 for _, day, value in steady[172:])
-    changed = [(s, d, v if d <= first + timedelta(171) else v * 9) for s, d, v in steady]
+    assert all(abs(found["R1", day] - float(value)) < 1e-6 and found["R2", day] == 0 for _, day, value in steady[372:])
+    changed = [(s, d, v if d <= first + timedelta(371) else v * 9) for s, d, v in steady]
     assert {(r.location_id, r.forecast_date): r.predicted_revenue for r in store_sales_forecast(table(changed + young)).collect()} == found
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sales_cube as cube, sales_forecast, sketches
+from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sales_cube as cube, sales_forecast, sketches, value_forecast
 from tillflow.plans.stages import OrderTables
 
 
@@ -143,3 +143,8 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Expected daily revenue of each store over the last four weeks, made from earlier lines."""
     return sales_forecast.store_sales_forecast(OrderTables(spark, root).clean)
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue expected from each customer over the last 90 days, made from earlier lines."""
+    return value_forecast.customer_value_forecast(OrderTables(spark, root).clean)
