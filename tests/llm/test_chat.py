@@ -68,3 +68,9 @@ def test_very_long_turns_and_unreadable_records(spark):
     formatted = format_chats(canonical_turns(odd, "record"), "id")
     assert {r.id: r.formatted for r in formatted.collect()} == {1: None, 2: None, 3: "[INST] a [/INST]\n"}
     assert {r.id: r.turns and len(r.turns) for r in read_formatted_chats(formatted, "id").collect()} == {1: None, 2: None, 3: 1}
+
+
+def test_fields_of_structured_turns_are_taken_by_name(spark):
+    chats = spark.createDataFrame([(1, [("hello", 3, "user"), (None, 4, None)]), (2, []), (3, None)], "id long, record array<struct<text: string, turn: int, role: string>>")
+    found = {r.id: r.turns and [tuple(t) for t in r.turns] for r in canonical_turns(chats, "record").collect()}
+    assert found == {1: [("user", "hello"), ("", "")], 2: [], 3: None}

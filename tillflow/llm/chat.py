@@ -94,18 +94,19 @@ def _parsed(record: Column) -> Column:
 def canonical_turns(chats: DataFrame, record_col: str, layouts: dict[tuple[str, ...], Messages | Fields] = LAYOUTS) -> DataFrame:
     """``chats`` with its records replaced by ``turns``, an array of (role, text), and ``layout``.
 
-    Records are JSON texts, or arrays of (role, text), which are taken as they are, whatever
-    their size.  ``layout`` is the fingerprint.  A record of an unknown layout, a broken or a
+    Records are JSON texts, or arrays of structs with a role and a text, in any order and of any
+    size.  ``layout`` is the fingerprint.  A record of an unknown layout, a broken or a
     NULL one has NULL ``turns``, so the caller can count and keep them.  A NULL role or text
     is empty.  A JSON text too large to be read (128 MB) is an error.
     """
     names = [c for c in chats.columns if c != record_col]
+    filled = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     if isinstance(chats.schema[record_col].dataType, ArrayType):
         layout = F.xxhash64(F.lit(_schema_text(("turns", "turns[]", "turns[].role", "turns[].text"))))
-        return chats.select(*[chats[c] for c in names], chats[record_col].cast(TURNS).alias("turns"), layout.alias("layout"))
+        given = F.transform(chats[record_col], lambda t: filled(t["role"].cast("string"), t["text"].cast("string")))
+        return chats.select(*[chats[c] for c in names], given.cast(TURNS).alias("turns"), layout.alias("layout"))
     value = _parsed(chats[record_col])
     read = chats.select(*[chats[c] for c in names], value.alias("_record")).withColumn("layout", F.xxhash64(_paths(F.schema_of_variant("_record"))))
-    filled = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     said = lambda role, text: lambda entry: filled(entry[role], entry[text])
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in layouts.items():
