@@ -9,7 +9,8 @@ The texts are sorted by content, so equal ones become neighbours:
 2. Each task sorts its range, on disk where it doesn't fit in memory, and compares every
    normalised text with its neighbour in full.  The best row of each run of equals leads it.
 3. Leaders of the same text from different tasks are brought together by SHA-256, one
-   narrow row each.
+   narrow row each.  What they find goes back to each part of the copies, so that no key
+   holds all copies of a text.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from tillflow.session import stage
 
 #: Deleted before texts are compared: space, and tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-#: Tasks over which the copies of one text are spread at most.
-SPREAD = 64
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -36,20 +35,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     NULL counts as an empty text, and equals texts of white space alone.  A NULL id comes
     after all others.  Of rows that are equal in id and text one is kept.  Other columns are not read.
     """
+    # The copies of one text may fill every task of a shuffle.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rows = docs.select(
         docs[id_col].alias("id"),
         row_version(docs, id_col, text_col).alias("version"),
         F.char_length(text).alias("chars"),
         F.regexp_replace(text, WHITE_SPACE, "").alias("content"),
-        F.pmod(F.xxhash64(docs[id_col]), F.lit(SPREAD)).alias("part"),
+        F.pmod(F.xxhash64(docs[id_col]), F.lit(spread)).alias("part"),
     ).withColumns({"start": F.substring("content", 1, 16), "digest": F.xxhash64("content")})
     keys = ["start", "digest", "part"]
     equals = Window.partitionBy(*keys, "content")
     best_first = equals.orderBy(F.desc("chars"), F.asc_nulls_last("id"))
     runs = stage(
         rows.repartitionByRange(*keys).select(
-            "id", "version", "chars",
+            "id", "version", "chars", "part",
             F.sha2("content", 256).alias("text_sha256"),
             F.row_number().over(best_first).alias("place"),
             F.count(F.lit(1)).over(equals).alias("copies"),
@@ -57,12 +58,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "equal_texts",
     )
     order = F.struct((-F.col("chars")).alias("shorter"), F.col("id").isNull().alias("missing"), F.col("id"))
-    groups = (
-        runs.where("place = 1")
-        .groupBy("text_sha256")
-        .agg(F.min(order)["id"].alias("keep_id"), F.sum("copies").alias("group_size"))
+    same = Window.partitionBy("text_sha256")
+    groups = runs.where("place = 1").select(
+        "text_sha256", "part", F.min(order).over(same)["id"].alias("keep_id"), F.sum("copies").over(same).alias("group_size")
     )
-    return runs.join(groups, "text_sha256").select(
+    return runs.join(groups, ["text_sha256", "part"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

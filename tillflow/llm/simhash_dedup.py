@@ -12,14 +12,16 @@ document's word shingles.  Fingerprints that differ in at most ``radius`` bits a
 3. Each shard is held as a BK-tree: a child hangs from its parent by their bit distance,
    and a search follows only the edges within the radius of its own distance.  Within
    a shard, links become one row for each fingerprint: its smallest relative there.
-4. A shard with more fingerprints than ``shard_limit`` isn't searched by tree.  Its members
-   are compared through the fingerprints that lie between: see :func:`_crowded_links`.
+4. A shard with more fingerprints than ``shard_limit`` is split again in the same way: the bits
+   that its members may still differ in are cut into ``radius + 2`` blocks, and so on until every
+   shard fits.
 5. Connected components join the shards' groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -30,10 +32,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.components import components
 from tillflow.llm.rows import keep_versions, parts, row_version
-from tillflow.session import stage
+from tillflow.session import cut_lineage, stage
 
 SEED = 42
-#: Fingerprints of a shard that are searched by tree.
+#: Fingerprints of a shard that one tree holds; a larger shard is split.
 SHARD_LIMIT = 4096
 _BLOCK = 1 << 16
 
@@ -124,59 +126,67 @@ def _relatives(values: list[int], radius: int) -> list[tuple[int, int]]:
     return [(v, r) for v in values if (r := top(v)) != v]
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], radius: int, shard_limit: int) -> Iterator[pa.RecordBatch]:
-    """Reads (shard, fingerprint) sorted by shard; holds one shard at a time, up to the limit."""
+@cache
+def _narrower(fixed: int, blocks: int) -> list[int]:
+    """Masks that fix two more blocks of bits each, of the ``blocks`` that the free bits are cut into."""
+    free = [1 << i for i in range(64) if not fixed >> i & 1]
+    cut = [sum(free[len(free) * i // blocks : len(free) * (i + 1) // blocks]) for i in range(blocks)]
+    return [fixed | a | b for a, b in combinations(cut, 2)]
 
-    def links(shard: np.ndarray) -> list[tuple[int, int, bool]]:
-        values = shard.view(np.uint64).tolist()
-        return [(a, b, False) for a, b in _relatives(values, radius)]
 
-    def table(rows: list[tuple[int, int, bool]]) -> pa.RecordBatch:
-        a, b = (np.array([r[i] for r in rows], np.uint64).view(np.int64) for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array([r[2] for r in rows], pa.bool_())], names=["a", "b", "crowded"])
+def _file(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Reads (fixed, fingerprint), and files each fingerprint under every narrower mask."""
+    for batch in batches:
+        fixed, values = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        masks, own = np.unique(fixed, return_inverse=True)
+        narrower = np.array([_narrower(m, radius + 2) for m in masks.view(np.uint64).tolist()], np.uint64).view(np.int64)
+        for narrow in narrower.T:
+            columns = [narrow[own], values & narrow[own], values]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["fixed", "shared", "fingerprint"])
+
+
+def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Reads (fixed, shared, fingerprint) sorted by shard, and holds one shard at a time."""
 
-    open_shard, held, crowded = None, np.zeros(0, np.int64), False
+    def table(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    held = np.zeros((3, 0), np.int64)
     for batch in batches:
-        shards, values = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        if not len(shards):
-            continue
-        cuts = np.append(np.flatnonzero(np.append(True, shards[1:] != shards[:-1])), len(shards))
-        out: list[tuple[int, int, bool]] = []
-        sizes = np.diff(cuts)
-        for i in sorted({0, len(sizes) - 1, *np.flatnonzero(sizes > 1).tolist()}):
-            own = values[cuts[i] : cuts[i + 1]]
-            if shards[cuts[i]] != open_shard:
-                if len(held) > 1:
-                    out += links(held)
-                open_shard, held, crowded = shards[cuts[i]], own, False
-            else:
-                held = np.concatenate([held, own])
-            if crowded or len(held) > shard_limit:
-                out += [(v, v, True) for v in held.view(np.uint64).tolist()]
-                held, crowded = held[:0], True
-        yield table(out)
-    if len(held) > 1:
-        yield table(links(held))
-
-
-def _crowded_links(values: DataFrame, radius: int) -> DataFrame:
-    """Links among fingerprints of crowded shards, whatever their number.
-
-    Two fingerprints that differ in two bits both lie one bit away from a third value, so
-    each is filed under itself and its 64 neighbours at one bit.  At most 65 fingerprints
-    can meet under one value, and those that meet differ in two bits at most.
-
-    Other radii are halved likewise, and each further step files a fingerprint under 65 times
-    as many values.  With an odd radius one of the two lies a bit closer to the value
-    between, so fingerprints that meet are linked through a close one, if there is any.
+        rows = np.concatenate([held, [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]], axis=1)
+        cuts = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(0)) + 1
+        starts, ends = np.append(0, cuts)[:-1], cuts
+        several = np.flatnonzero(ends - starts > 1)
+        yield table([link for i in several for link in _relatives(rows[2, starts[i] : ends[i]].view(np.uint64).tolist(), radius)])
+        held = rows[:, cuts[-1] :] if len(cuts) else rows
+    if held.shape[1] > 1:
+        yield table(_relatives(held[2].view(np.uint64).tolist(), radius))
+
+
+def _links(values: DataFrame, radius: int, shard_limit: int) -> DataFrame:
+    """(a, b): each fingerprint with the smallest relative it has in a shard.
+
+    ``values`` holds distinct fingerprints.  Two that differ in at most ``radius`` of the free
+    bits agree in two of their ``radius + 2`` blocks, so each split keeps every link in some shard.
+    A shard with fewer free bits than blocks has less than 2 ** (radius + 2) members.
     """
-    near = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
-    filed = values.select("a", F.col("a").alias("at"))
-    for _ in range((radius + 1) // 2):
-        filed = filed.select("a", "at", F.explode(near).alias("flip")).select("a", F.col("at").bitwiseXOR(F.col("flip")).alias("at"))
-    close = F.when(F.bit_count(F.col("a").bitwiseXOR(F.col("at"))) <= radius // 2, F.col("a"))
-    met = filed.groupBy("at").agg(F.collect_set("a").alias("all"), F.min(close).alias("close")).where((F.size("all") > 1) & F.col("close").isNotNull())
-    return met.select(F.explode("all").alias("a"), F.col("close").alias("b"))
+    shard, links = ["fixed", "shared"], None
+    ahead = values.select(F.lit(0).cast("long").alias("fixed"), "fingerprint")
+    while True:
+        filed = stage(ahead.mapInArrow(lambda batches: _file(batches, radius), "fixed long, shared long, fingerprint long"), "filed_fingerprints")
+        if links is not None:
+            filed = filed.distinct()  # a shard within several crowded ones
+        splits = F.bit_count("fixed") <= 64 - (radius + 2)
+        crowded = cut_lineage(filed.groupBy(*shard).count().where((F.col("count") > shard_limit) & splits).select(*shard))
+        last = crowded.isEmpty()
+        fits = filed if last else filed.join(crowded, shard, "left_anti")
+        sorted_shards = fits.select(*shard, "fingerprint").repartition(*shard).sortWithinPartitions(*shard)
+        found = stage(sorted_shards.mapInArrow(lambda batches: _search(batches, radius), "a long, b long"), "near_fingerprints")
+        links = found if links is None else links.union(found)
+        if last:
+            return links
+        ahead = filed.join(crowded, shard, "left_semi").select("fixed", "fingerprint")
 
 
 def _rooted(prints: DataFrame, radius: int, shard_limit: int) -> DataFrame:
@@ -187,25 +197,7 @@ def _rooted(prints: DataFrame, radius: int, shard_limit: int) -> DataFrame:
     row = F.struct(F.col("id").isNull().alias("missing"), "id", "version")
     distinct = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
 
-    blocks = radius + 2
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in range(blocks)]
-    shards = [
-        F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(np.uint64(masks[a] | masks[b]).astype(np.int64).item())))
-        for i, (a, b) in enumerate(combinations(range(blocks), 2))
-    ]
-    filed = distinct.select(F.explode(F.array(*shards)).alias("shard"), "fingerprint")
-    found = stage(
-        filed.repartition("shard").sortWithinPartitions("shard").mapInArrow(
-            lambda batches: _search_shards(batches, radius, shard_limit), "a long, b long, crowded boolean"
-        ),
-        "near_fingerprints",
-    )
-    links = found.where("not crowded").select("a", "b")
-    crowded = found.where("crowded").select("a").distinct()
-    if not crowded.isEmpty():
-        links = links.union(_crowded_links(crowded, radius))
-
+    links = _links(distinct.select("fingerprint"), radius, shard_limit)
     roots = distinct.join(components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return roots.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
 
