@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import baskets, churn_model, customers, dedup, marts, options, sales, sales_cube as cube, sales_forecast, sketches, value_forecast
+from tillflow.operators import (
+    baskets, churn_model, customers, dedup, joining_effect, marts, options, price_response as prices, sales, sales_cube as cube, sales_forecast, sketches, store_days, value_forecast
+)
 from tillflow.plans.stages import OrderTables
+from tillflow.session import stage
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -148,3 +151,23 @@ def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Revenue expected from each customer over the last 90 days, made from earlier lines."""
     return value_forecast.customer_value_forecast(OrderTables(spark, root).clean)
+
+
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly quantities react to prices, by menu category."""
+    return prices.price_response(OrderTables(spark, root).clean)
+
+
+def store_day_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of each store and day against the number expected, and whether chance explains the difference."""
+    return store_days.store_day_anomalies(OrderTables(spark, root).silver_lines)
+
+
+def loyalty_joining_effect(spark: SparkSession, root: str) -> DataFrame:
+    """New members and what they spent before and after joining, each with a like customer who had not joined.
+
+    The mean difference and how alike both groups were are written beside it, as ``joining-report``.
+    """
+    pairs = stage(joining_effect.loyalty_joining_effect(OrderTables(spark, root).clean), "joining-pairs")
+    stage(joining_effect.joining_report(pairs), "joining-report")
+    return pairs
