@@ -13,9 +13,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators import spellings
 from tillflow.plans import daily_refresh, gold_model, jobs
 from tillflow.plans.stages import OrderTables
-from tillflow.session import fresh_folder
+from tillflow.session import fresh_folder, stage
 from tillflow.sources.raw import RAW_TABLES, read_raw
 
 # The month a daily refresh replaces when run over a whole root folder.
@@ -93,3 +94,10 @@ def publish_gold_model(spark: SparkSession, root: str) -> DataFrame:
 def customer_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the customer history, and the order lines with the status valid at their time; returns the history."""
     return jobs.write_status_history(spark, root, fresh_folder(spark, "status-history"))
+
+
+def standardize_names(spark: SparkSession, root: str) -> DataFrame:
+    """Write the replaced spellings, and the silver lines with one spelling for each brand, category and item; returns the lines."""
+    lines = OrderTables(spark, root).silver_lines
+    replaced = stage(spellings.replaced_spellings(lines), "replaced-spellings")
+    return stage(spellings.standardize_names(lines, replaced), "standard-lines")
