@@ -96,6 +96,7 @@ FEEDS = [
     ("store_feed_gaps", audits.store_feed_gaps, feeds_sql.STORE_FEED_GAPS_SQL),
     ("items_bought_together", analytics.items_bought_together, feeds_sql.ITEMS_BOUGHT_TOGETHER_SQL),
     ("line_quarantine", job_runs.line_quarantine, feeds_sql.LINE_QUARANTINE_SQL),
+    ("repair_quarantined_lines", job_runs.repair_quarantined_lines, feeds_sql.REPAIR_QUARANTINED_LINES_SQL),
     ("incremental_daily_refresh", job_runs.incremental_daily_refresh, sales_sql.INCREMENTAL_DAILY_REFRESH_SQL),
     ("customer_status_history", job_runs.customer_status_history, sales_sql.CUSTOMER_STATUS_HISTORY_SQL),
     ("sales_cube", analytics.sales_cube, sales_sql.SALES_CUBE_SQL),

@@ -79,3 +79,45 @@ SELECT item_a, item_b, CAST(together AS BIGINT), CAST(a.orders AS BIGINT), CAST(
        together * (SELECT count(DISTINCT order_id) FROM held) / CAST(a.orders * b.orders AS DOUBLE)
 FROM pairs JOIN sold a ON a.item_name = item_a JOIN sold b ON b.item_name = item_b
 """
+
+_DOLLARS = f"CASE WHEN starts_with({trimmed('item_price')}, '$') THEN substr({trimmed('item_price')}, 2) END"
+
+REPAIR_QUARANTINED_LINES_SQL = f"""
+WITH typed AS (
+    SELECT {trimmed('order_id')} AS order_id, {trimmed('lineitem_id')} AS line_id, {trimmed('app_name')} AS brand,
+           {trimmed('item_name')} AS item_name, {trimmed('item_category')} AS category,
+           {iso_timestamp('creation_time_utc')} AS order_ts,
+           {plain_decimal('item_price')} AS price, {plain_int('item_quantity')} AS qty,
+           {trimmed('item_quantity')} AS sent_quantity, {_DOLLARS} AS dollars
+    FROM raw_order_items
+),
+checked AS (
+    SELECT *, line_id IS NOT NULL AND item_name IS NOT NULL AND category IS NOT NULL
+              AND price IS NOT NULL AND qty IS NOT NULL AS complete
+    FROM typed
+),
+prices AS (
+    SELECT brand, item_name, order_ts, max(price) AS price FROM checked WHERE complete AND price > 0 GROUP BY ALL
+),
+categories AS (
+    SELECT item_name, category FROM checked WHERE complete GROUP BY item_name, category
+    QUALIFY row_number() OVER (PARTITION BY item_name ORDER BY count(*) DESC, category) = 1
+),
+filled AS (
+    SELECT c.order_id, c.line_id, c.item_name, coalesce(c.category, k.category) AS category,
+           coalesce(c.price, {plain_decimal('c.dollars')}, p.price) AS price,
+           coalesce(c.qty, CASE WHEN regexp_full_match(c.sent_quantity, '[+-]?[0-9]+\\.0+')
+                                THEN TRY_CAST(split_part(c.sent_quantity, '.', 1) AS INTEGER) END) AS qty
+    FROM (SELECT * FROM checked WHERE NOT complete) c
+    ASOF LEFT JOIN prices p ON c.brand = p.brand AND c.item_name = p.item_name AND c.order_ts >= p.order_ts
+    LEFT JOIN categories k ON c.item_name = k.item_name
+),
+judged AS (
+    SELECT *, line_id IS NOT NULL AND item_name IS NOT NULL AND category IS NOT NULL
+              AND price IS NOT NULL AND qty IS NOT NULL AS repaired
+    FROM filled
+)
+SELECT order_id, line_id, item_name, category, CAST(price AS DECIMAL(31,2)) AS unit_price, CAST(qty AS BIGINT) AS quantity,
+       CASE WHEN repaired THEN CAST(CAST(price AS DECIMAL(20,2)) * qty AS DECIMAL(31,2)) END AS line_revenue, repaired
+FROM judged
+"""

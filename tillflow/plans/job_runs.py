@@ -13,11 +13,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions import MONEY, money
 from tillflow.operators import spellings
-from tillflow.plans import daily_refresh, gold_model, jobs
+from tillflow.plans import daily_refresh, gold_model, jobs, retention
 from tillflow.plans.stages import OrderTables
 from tillflow.session import fresh_folder, stage
-from tillflow.sources.raw import RAW_TABLES, read_raw
+from tillflow.sources.raw import RAW_LINES, RAW_TABLES, read_raw
 
 # The month a daily refresh replaces when run over a whole root folder.
 REFRESH_FROM = "2024-12-01"
@@ -101,3 +102,30 @@ def standardize_names(spark: SparkSession, root: str) -> DataFrame:
     lines = OrderTables(spark, root).silver_lines
     replaced = stage(spellings.replaced_spellings(lines), "replaced-spellings")
     return stage(spellings.standardize_names(lines, replaced), "standard-lines")
+
+
+def link_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver lines with the person they belong to; returns the person of each customer id and card."""
+    return jobs.link_customers(spark, root, fresh_folder(spark, "linked-customers"))
+
+
+def repair_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Write the mended lines, and those that stay in quarantine; returns both with their new values."""
+    revenue = F.when(F.col("repaired"), money(F.col("price") * F.col("qty")))
+    return jobs.repair_lines(spark, root, fresh_folder(spark, "repaired-lines")).select(
+        "order_id",
+        "line_id",
+        "item_name",
+        "category",
+        F.col("price").cast(MONEY).alias("unit_price"),
+        F.col("qty").cast("bigint").alias("quantity"),
+        revenue.alias("line_revenue"),
+        "repaired",
+    )
+
+
+def anonymize_lapsed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Take the ids of people who stopped ordering out of the stored lines and arrivals; returns the lines."""
+    store = fresh_folder(spark, "anonymized")
+    retention.anonymize_lapsed_customers(spark, root, store)
+    return retention.read_table(spark, root, store, RAW_LINES)

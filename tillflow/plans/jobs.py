@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tillflow.operators import clean as clean_ops
 from tillflow.operators import conform, feeds, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
+from tillflow.operators.identities import linked_identities, with_person
+from tillflow.operators.repair import mend_lines
 from tillflow.operators.status_history import customer_status_history, with_status_at_order
 from tillflow.session import configure, stage
 from tillflow.sources import sinks
@@ -158,6 +160,29 @@ def write_status_history(spark: SparkSession, raw_root: str, out_root: str) -> D
     return history
 
 
+def repair_lines(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Replace two tables: ``order_items``, silver lines that were mended and that gold can take
+    up beside the others, and ``quarantine``, the lines that still lack a value, with their raw
+    numbers.  Returns all of them."""
+    configure(spark)
+    mended = stage(mend_lines(read_raw(spark, raw_root, RAW_LINES)), "mended-lines")
+    repaired = mended.where("repaired").drop("raw_price", "raw_quantity", "repaired")
+    sinks.overwrite_partitioned(repaired, _path(out_root, "order_items"), ["order_date"])
+    sinks.overwrite_parquet(mended.where("NOT repaired").drop("repaired"), _path(out_root, "quarantine"))
+    return mended
+
+
+def link_customers(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Replace two tables: ``identities``, the person of each customer id and card, and
+    ``order_items``, the silver lines with their ``person_id``.  Returns the identities."""
+    configure(spark)
+    lines = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
+    sinks.overwrite_parquet(linked_identities(lines), _path(out_root, "identities"))
+    identities = spark.read.parquet(_path(out_root, "identities"))
+    sinks.overwrite_partitioned(with_person(lines, identities), _path(out_root, "order_items"), ["order_date"])
+    return identities
+
+
 # Gold.
 
 
