@@ -6,6 +6,7 @@ from collections import Counter
 
 from tokenizers import Tokenizer
 
+from tillflow.llm import token_counts
 from tillflow.llm.token_counts import commit_snapshot, committed_counts, rank_counter, token_totals
 
 SCHEMA = "doc_id long, text string, source string, lang string, tokens int, sign string"
@@ -47,14 +48,24 @@ def test_batches_of_changes(spark, tmp_path):
     assert {k[2] for k in totals(spark, folder)} == {"v2"}
 
 
-def test_two_attempts_at_one_batch_count_once(spark, tmp_path):
-    folder = str(tmp_path / "rollup")
-    rows = [(1, "a b", "s", "en"), (2, "c", "s", "en")]
-    commit_snapshot(table(spark, rows), folder, "day", "v1", WORDS)
-    counts, commits = (spark.read.parquet(f"{folder}/{t}") for t in ("counts", "commits"))
-    for name, df in (("counts", counts), ("commits", commits)):
-        spark.createDataFrame([r.asDict() | {"attempt": "late"} | ({"committed_at": r.committed_at.replace(year=2100)} if name == "commits" else {}) for r in df.collect()], df.schema).write.mode("append").parquet(f"{folder}/{name}")
-    assert totals(spark, folder) == {("s", "en", "v1"): (2, 3)}
+def test_batches_at_once_count_once_each(spark, tmp_path, monkeypatch):
+    folder, publish = str(tmp_path / "rollup"), token_counts.publish
+    first, second = [(1, "a b", "s", "en"), (2, "c", "s", "en")], [(1, "a b", "s", "en"), (3, "d e f", "t", "en")]
+
+    def commit_while_another_does(other, rows):
+        def overtaken(*args):
+            monkeypatch.setattr(token_counts, "publish", publish)
+            assert commit_snapshot(table(spark, rows), folder, other, "v1", WORDS)
+            return publish(*args)
+
+        monkeypatch.setattr(token_counts, "publish", overtaken)
+
+    commit_while_another_does("day 1", first)
+    assert not commit_snapshot(table(spark, first), folder, "day 1", "v1", WORDS)
+    assert totals(spark, folder) == expected(first, "v1")
+    commit_while_another_does("day 2", first + second)
+    assert commit_snapshot(table(spark, second), folder, "day 3", "v1", WORDS)
+    assert totals(spark, folder) == expected(second, "v1")
 
 
 def test_counts_equal_the_same_vocabulary_in_another_library():

@@ -1,34 +1,34 @@
 """Keep token totals up to date as a corpus changes, without counting it all again.
 
-A folder holds two tables that only grow:
+Every batch of changes is a folder with two tables:
 
 * ``counts``: signed rows by document.  A new document adds one row; a deleted one adds the
   same row with a minus sign; a changed one takes its old count back and adds the new one.
-* ``commits``: one row for each batch that was written in full.
+* ``totals``: the sums of these rows by source, language and tokenizer version.
 
-Totals by source, language and tokenizer version are the sums of the signed rows, so the
-order of batches doesn't matter.  Each attempt at a batch writes under a name of its own, and
-only the first committed attempt counts: a batch that is tried again after a crash, or
-by two jobs at once, changes the totals once.
+Totals are additive, so those of the corpus are the sums of a few rows of each batch, and the
+documents needn't be read again.  A batch counts from the moment its folder is recorded, in one
+commit.  One that is tried again after a crash, or by two jobs at once, counts once, and a batch
+that another one overtakes is worked out anew from the state which that one left.
 """
 
 from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.sources.catalog import publish, published
+
 #: Texts in, token counts out.  Made once in each task by the factory that is passed in.
 Counter = Callable[[list[str]], list[int]]
 
-_COUNTS = "doc_id long, source string, lang string, tokenizer string, digest string, sign int, tokens long, batch string, attempt string"
-_COMMITS = "batch string, attempt string, committed_at timestamp"
-
+_COUNTS = "doc_id long, source string, lang string, tokenizer string, digest string, sign int, tokens long"
+_TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 #: How texts are split before byte pairs are merged, for vocabularies kept as ranks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,30 +52,24 @@ def rank_counter(path: str, split: str = SPLIT) -> Callable[[], Counter]:
     return make
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
+def _committed(spark: SparkSession, batches: Iterable[str], table: str, schema: str) -> DataFrame:
+    paths = [f"{batch}/{table}" for batch in batches]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def committed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The signed rows of all committed batches."""
-    first = F.min(F.struct("committed_at", "attempt"))["attempt"].alias("attempt")
-    commits = _read(spark, f"{folder}/commits", _COMMITS).groupBy("batch").agg(first)
-    return _read(spark, f"{folder}/counts", _COUNTS).join(commits, ["batch", "attempt"], "left_semi")
+    return _committed(spark, published(spark, f"{folder}/commits")[1].values(), "counts", _COUNTS)
+
+
+def _summed(rows: DataFrame, documents: str, tokens: str) -> DataFrame:
+    return rows.groupBy("source", "lang", "tokenizer").agg(F.expr(f"sum({documents})").alias("documents"), F.expr(f"sum({tokens})").alias("tokens"))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """(source, lang, tokenizer, documents, tokens); groups without documents are left out."""
-    return (
-        committed_counts(spark, folder)
-        .groupBy("source", "lang", "tokenizer")
-        .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-        .where("documents != 0")
-    )
+    batches = published(spark, f"{folder}/commits")[1].values()
+    return _summed(_committed(spark, batches, "totals", _TOTALS), "documents", "tokens").where("documents != 0")
 
 
 def _current(counts: DataFrame, tokenizer: str) -> DataFrame:
@@ -89,15 +83,27 @@ def commit_snapshot(docs: DataFrame, folder: str, batch: str, tokenizer: str, ma
     """Brings the totals of one tokenizer version to ``docs`` (doc_id, text, source, lang).
 
     Only new and changed texts are counted.  Returns False, and does nothing, if the batch
-    is committed already.
+    is committed already.  Of different batches committed at once, the one that ends last sets the totals.
 
     A NULL text has no tokens.  NULL ids, sources and languages are values like any
     other.  A row that the snapshot repeats counts as often as it stands there.  Other columns are not read.
     """
     spark = docs.sparkSession
-    if not _read(spark, f"{folder}/commits", _COMMITS).where(F.col("batch") == batch).isEmpty():
-        return False
-    old = _current(committed_counts(spark, folder), tokenizer)
+    while True:
+        version, batches = published(spark, f"{folder}/commits")
+        if batch in batches:
+            return False
+        path = f"{folder}/{uuid.uuid4().hex}"
+        old = _current(_committed(spark, batches.values(), "counts", _COUNTS), tokenizer)
+        _changes(docs, old, make_counter).withColumn("tokenizer", F.lit(tokenizer)).write.parquet(f"{path}/counts")
+        written = _committed(spark, [path], "counts", _COUNTS)
+        _summed(written, "sign", "sign * tokens").coalesce(1).write.parquet(f"{path}/totals")
+        if publish(spark, f"{folder}/commits", version, {batch: path}):
+            return True
+
+
+def _changes(docs: DataFrame, old: DataFrame, make_counter: Callable[[], Counter]) -> DataFrame:
+    """Signed rows that lead from ``old``, the state by :func:`_current`, to ``docs``."""
     texts = docs.select(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     )
@@ -123,11 +129,4 @@ def commit_snapshot(docs: DataFrame, folder: str, batch: str, tokenizer: str, ma
     )
     back = old.select(*[F.col(f"old_{k}").alias(k) for k in ("doc_id", "source", "lang", "digest", "tokens")], (-F.col("copies")).cast("int").alias("sign"))
     # What didn't change cancels out and isn't written.
-    changes = new.union(back).groupBy("doc_id", "source", "lang", "digest", "tokens").agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
-    attempt = uuid.uuid4().hex
-    labelled = changes.withColumns({"tokenizer": F.lit(tokenizer), "batch": F.lit(batch), "attempt": F.lit(attempt)})
-    columns = [c.split()[0] for c in _COUNTS.split(", ")]
-    labelled.select(*columns).write.mode("append").parquet(f"{folder}/counts")
-    commit = spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at"))
-    commit.write.mode("append").parquet(f"{folder}/commits")
-    return True
+    return new.union(back).groupBy("doc_id", "source", "lang", "digest", "tokens").agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
