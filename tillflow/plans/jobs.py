@@ -167,7 +167,7 @@ def repair_lines(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame
     configure(spark)
     mended = stage(mend_lines(read_raw(spark, raw_root, RAW_LINES)), "mended-lines")
     repaired = mended.where("repaired").drop("raw_price", "raw_quantity", "repaired")
-    sinks.overwrite_partitioned(repaired, _path(out_root, "order_items"), ["order_date"])
+    sinks.overwrite_parquet(repaired, _path(out_root, "order_items"))
     sinks.overwrite_parquet(mended.where("NOT repaired").drop("repaired"), _path(out_root, "quarantine"))
     return mended
 
