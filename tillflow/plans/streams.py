@@ -45,7 +45,7 @@ def streaming_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream only the first arriving copy of each order line; returns the rows passed."""
     configure(spark)
     work = fresh_folder(spark, "stream-dedup")
-    return line_dedup.run_line_dedup(spark, root, f"{work}/lines", f"{work}/checkpoint", LINE_FILE)
+    return line_dedup.run_line_dedup(spark, _arrivals(root, RAW_LINES), f"{work}/lines", f"{work}/checkpoint")
 
 
 def streaming_order_revenue(spark: SparkSession, root: str) -> DataFrame:
