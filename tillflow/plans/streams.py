@@ -52,6 +52,4 @@ def streaming_order_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream lines and options into net revenue per order; returns the orders."""
     configure(spark)
     work = fresh_folder(spark, "stream-orders")
-    return order_revenue.run_order_revenue(
-        spark, root, root, f"{work}/orders", f"{work}/checkpoint", lines_filter=LINE_FILE, options_filter=f"{RAW_OPTIONS}.parquet"
-    )
+    return order_revenue.run_order_revenue(spark, _arrivals(root, RAW_LINES), _arrivals(root, RAW_OPTIONS), f"{work}/orders", f"{work}/checkpoint")
