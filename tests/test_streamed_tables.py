@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tillflow.plans import streams
 from tillflow.sources.raw import RAW_LINES, RAW_OPTIONS, table_path
 
-STREAMS = ("streaming_daily_brand_sales", "streaming_line_dedup", "streaming_order_revenue")
+STREAMS = ("streaming_line_ingest", "streaming_daily_brand_sales", "streaming_line_dedup", "streaming_order_revenue")
 
 
 @pytest.fixture(scope="module")

@@ -15,8 +15,6 @@ from tillflow.session import configure, fresh_folder
 from tillflow.sources.raw import RAW_LINES, RAW_OPTIONS, table_path
 from tillflow.streaming import daily_brand_sales, line_dedup, line_ingest, order_revenue
 
-LINE_FILE = f"{RAW_LINES}.parquet"
-
 
 def _arrivals(root: str, name: str) -> str:
     """Where a stream finds the files of a landed table.
@@ -31,7 +29,7 @@ def streaming_line_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed lines into a date-partitioned silver table; returns it."""
     configure(spark)
     work = fresh_folder(spark, "stream-ingest")
-    return line_ingest.ingest_available(spark, root, f"{work}/silver_lines", f"{work}/checkpoint", LINE_FILE)
+    return line_ingest.ingest_available(spark, _arrivals(root, RAW_LINES), f"{work}/silver_lines", f"{work}/checkpoint")
 
 
 def streaming_daily_brand_sales(spark: SparkSession, root: str) -> DataFrame:
