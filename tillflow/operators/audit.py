@@ -26,6 +26,7 @@ from tillflow.functions import (
 from tillflow.functions.scalars import fact
 from tillflow.operators.clean import COMPLETE_LINE_COLUMNS
 from tillflow.operators.conform import silver_order_items
+from tillflow.operators.repeats import repeat_marks, with_may_repeat
 
 # Key parts of the curated order-line and option tables; the calendar's key
 # is its date read from date_str.
@@ -91,7 +92,8 @@ def curated_row_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
 def key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every full key value held by two or more raw rows.
 
-    First each distinct raw row is counted per key (exact repeats merge in
+    Rows whose key surely occurs once are left out first, so only few whole rows are
+    moved.  Of the others each distinct raw row is counted per key (exact repeats merge in
     the map-side partial aggregate), then the key's row count and number of
     distinct row versions follow from a narrow second aggregate.  ``identical``
     is true when all rows of the key are equal in every raw column.
@@ -103,7 +105,9 @@ def key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
         full = F.lit(True)
         for n in names:
             full = full & F.col(n).isNotNull()
-        versions = keyed.where(full).groupBy(*names, *[f"_raw_{c}" for c in df.columns]).count()
+        keyed = keyed.where(full)
+        shared = with_may_repeat(keyed, names, repeat_marks(keyed, names)).where("_may_repeat")
+        versions = shared.groupBy(*names, *[f"_raw_{c}" for c in df.columns]).count()
         per_key = (
             versions.groupBy(*names)
             .agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("versions"))
