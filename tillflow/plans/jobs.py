@@ -20,8 +20,9 @@ from tillflow.operators import conform, feeds, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
 from tillflow.operators.identities import linked_identities, with_person
 from tillflow.operators.repair import mend_lines
+from tillflow.operators.repeats import repeat_marks, with_may_repeat
 from tillflow.operators.status_history import customer_status_history, with_status_at_order
-from tillflow.session import configure, stage
+from tillflow.session import configure, cut_lineage, stage
 from tillflow.sources import sinks
 from tillflow.sources.files import csv_header_scan, csv_permissive_scan
 from tillflow.sources.raw import RAW_CALENDAR, RAW_LINES, RAW_OPTIONS, RAW_SCHEMAS, RAW_TABLES, read_raw
@@ -259,8 +260,9 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
     Each keyed table holds one row per full key (the greatest row of the
     key, so reruns pick the same one).  ``<name>_violations`` holds every
     other row: those whose key has a NULL part, and those that repeat a key.  The
-    counts are observed while writing; the per-key aggregation is combined
-    map-side, so a heavily repeated key is reduced inside each task.  Each
+    counts are observed while writing.  Rows whose key surely occurs once go
+    straight to the keyed table; only the others are brought together by key, in an
+    aggregation combined map-side, so a heavily repeated key is reduced inside each task.  Each
     landed table is typed once into a staged Parquet table that the keyed
     table and the violations both read.
     """
@@ -276,25 +278,29 @@ def curated_load(spark: SparkSession, raw_root: str, curated_root: str) -> DataF
         full = F.lit(True)
         for k in keys:
             full = full & F.col(k).isNotNull()
-        per_key = typed.where(full).groupBy(*keys).agg(
+        marks = cut_lineage(repeat_marks(typed.where(full), keys))
+        keyed = with_may_repeat(typed.where(full), keys, marks)
+        shared = keyed.where("_may_repeat").drop("_may_repeat")
+        per_key = shared.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_copies"), F.max(F.struct(*typed.columns)).alias("_row")
         )
         key_obs = Observation(f"keys_{name}")
-        observed = per_key.observe(
+        single = keyed.where("NOT _may_repeat").select(*columns, F.lit(1).cast("long").alias("_copies"))
+        observed = single.unionByName(per_key.select(*[F.col(f"_row.{c}").alias(c) for c in columns], "_copies")).observe(
             key_obs,
             F.count(F.lit(1)).alias("loaded_rows"),
             F.coalesce(F.sum("_copies"), F.lit(0)).alias("full_key_rows"),
             F.count_if(F.col("_copies") > 1).alias("repeated_keys"),
             F.coalesce(F.sum(F.when(F.col("_copies") > 1, F.col("_copies"))), F.lit(0)).alias("repeated_key_rows"),
         )
-        sinks.overwrite_parquet(observed.select(*[F.col(f"_row.{c}").alias(c) for c in columns]), _path(curated_root, name))
+        sinks.overwrite_parquet(observed.select(*columns), _path(curated_root, name))
 
         null_obs = Observation(f"null_keys_{name}")
         null_rows = typed.where(~full).observe(null_obs, F.count(F.lit(1)).alias("null_key_rows"))
         repeated = per_key.where(F.col("_copies") > 1).select(
             *keys, F.col("_row._file").alias("_kept_file"), F.col("_row._at").alias("_kept_at")
         )
-        left_over = typed.join(repeated, keys).where(
+        left_over = shared.join(repeated, keys).where(
             (F.col("_file") != F.col("_kept_file")) | (F.col("_at") != F.col("_kept_at"))
         )
         sinks.overwrite_parquet(null_rows.select(*columns).unionByName(left_over.select(*columns)), _path(curated_root, f"{name}_violations"))
