@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillflow.operators.audit import key_violations
 from tillflow.operators.repeats import repeat_marks, with_may_repeat
+from tillflow.operators.sales_cube import sales_cube
+from tillflow.plans.stages import OrderTables
 from tillflow.sources.raw import RAW_LINE_SCHEMA
 
 
@@ -24,3 +26,8 @@ def test_versions_of_a_repeated_key_are_compared_whole(spark):
     found = key_violations({"order_items": spark.createDataFrame(rows, RAW_LINE_SCHEMA)})
     expected = [("order_items", "1", "1", None, 2, False), ("order_items", "2", "1", None, 2, True), ("order_items", "3", "1", None, 2, False)]
     assert_same_rows(found.collect(), expected, "key violations")
+
+
+def test_cube_reads_the_lines_only_once(spark, roots):
+    clean = OrderTables(spark, roots["sf0.001"]).clean
+    assert clean.inputFiles() and not sales_cube(clean).inputFiles()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import money_total
+from tillflow.session import cut_lineage
 
 LEVELS = ("month", "brand", "location_id")
 
@@ -20,17 +21,25 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     group of its own.  Lines without a date don't count.
 
     A cube repeats each row once for each level, so the lines are reduced before: to sums by
-    month, brand and store, and to the distinct orders and customers of each such group.
+    month, brand and store, and to the distinct orders and customers of each such group.  An
+    order or customer in only one such group counts once in all subtotals, so those are added up;
+    only the others are counted afresh at each level.
     """
     dated = clean.where("order_date IS NOT NULL").withColumn("month", F.trunc("order_date", "month"))
+    orders = cut_lineage(
+        dated.groupBy(*LEVELS, "order_id", "customer_id").agg(F.sum("quantity").alias("quantity"), money_total("line_revenue").alias("revenue"))
+    )
     none = F.lit(0).cast("long")
     level = F.grouping_id().alias("without")
-    sums = dated.groupBy(*LEVELS).agg(F.sum("quantity").alias("quantity"), money_total("line_revenue").alias("revenue"))
+    sums = orders.groupBy(*LEVELS).agg(F.sum("quantity").alias("quantity"), money_total("revenue").alias("revenue"))
     parts = [sums.cube(*LEVELS).agg(level, none.alias("orders"), none.alias("customers"), F.sum("quantity").alias("quantity"), money_total("revenue").alias("revenue"))]
     for column, name in (("order_id", "orders"), ("customer_id", "customers")):
-        ids = dated.where(F.col(column).isNotNull()).select(*LEVELS, column).distinct()
-        counts = {"orders": none, "customers": none} | {name: F.count_distinct(column)}
-        parts.append(ids.cube(*LEVELS).agg(level, *[c.alias(n) for n, c in counts.items()], none.alias("quantity"), money_total(F.lit(0)).alias("revenue")))
+        ids = orders.where(F.col(column).isNotNull()).select(*LEVELS, column).distinct()
+        ids = ids.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy(column)))
+        alone = ids.where("groups = 1").groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("ids"))
+        for found, count in ((alone, F.sum("ids")), (ids.where("groups > 1"), F.count_distinct(column))):
+            counts = {"orders": none, "customers": none} | {name: count}
+            parts.append(found.cube(*LEVELS).agg(level, *[c.alias(n) for n, c in counts.items()], none.alias("quantity"), money_total(F.lit(0)).alias("revenue")))
     # The highest bit of ``without`` stands for the first column.
     kept = [F.when(F.col("without").bitwiseAND(F.lit(4 >> i)) == 0, c) for i, c in enumerate(LEVELS)]
     named = F.concat_ws(",", *kept)
