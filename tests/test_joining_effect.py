@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tillflow.operators.joining_effect import joining_report, loyalty_joining_effect
+from tillflow.plans.stages import OrderTables
 
 SCHEMA = "customer_id string, order_id string, order_date date, is_reward boolean, line_revenue decimal(31,2)"
 
@@ -72,3 +73,8 @@ def test_planted_effect_is_recovered_between_alike_groups(spark):
     assert report.members == report.matched > 100
     assert abs(report.standard_gap) < 0.1
     assert report.later_difference == pytest.approx(15, abs=1)
+
+
+def test_lines_are_read_only_once(spark, roots):
+    clean = OrderTables(spark, roots["sf0.001"]).clean
+    assert clean.inputFiles() and not loyalty_joining_effect(clean).inputFiles()

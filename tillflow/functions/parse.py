@@ -101,7 +101,8 @@ def iso_timestamp(c: Column | str) -> Column:
     as ``0000-00-00 00:00:00`` are NULL.
     """
     t = clean_text(c)
-    zoned = F.when(t.rlike(ISO_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Date and time alone take 19 characters, so most texts need no search for a zone.
+    zoned = F.when((F.length(t) > 19) & t.rlike(ISO_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 

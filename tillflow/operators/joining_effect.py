@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import MONEY
+from tillflow.session import cut_lineage
 
 #: Months compared before and after the month of joining.
 MONTHS = 3
@@ -40,10 +41,15 @@ def loyalty_joining_effect(clean: DataFrame) -> DataFrame:
     ``match_after`` that of the customer compared, ``match_id``.  All three are NULL if nobody
     is alike.  A customer joins with the first line marked as a member's.
     """
-    lines = clean.where("customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL")
+    # Several passes follow, so the lines are first summed by order and day.
+    lines = cut_lineage(
+        clean.where("customer_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_id", "order_id", "order_date")
+        .agg(F.bool_or("is_reward").alias("is_reward"), F.sum("line_revenue").cast(MONEY).alias("line_revenue"))
+    )
     joined = lines.groupBy("customer_id").agg(F.trunc(F.min(F.when(F.col("is_reward"), F.col("order_date"))), "month").alias("join_month"))
     last = lines.agg(F.max("order_date").alias("last"))
-    around = _around_months(lines).where("orders > 0 AND active").join(joined, "customer_id").crossJoin(F.broadcast(last))
+    around = cut_lineage(_around_months(lines).where("orders > 0 AND active").join(joined, "customer_id").crossJoin(F.broadcast(last)))
     complete = F.last_day(F.add_months("month", MONTHS)) <= F.col("last")
     member = F.coalesce(F.col("month") == F.col("join_month"), F.lit(False))
     free = F.col("join_month").isNull() | (F.col("join_month") > F.col("month"))
