@@ -27,6 +27,18 @@ def _one_column(spark, values, expr):
     return [r[0] for r in df.select(expr(F.col("s"))).collect()]
 
 
+def test_clean_text_trims_either_end_of_any_text(spark):
+    ends = ["", " ", "\t", "\v", "\x01", "!", "é", "\u00a0", "\U0001f355"]
+    values = [a + middle + b for a in ends for b in ends for middle in ("", "x y")]
+    assert _one_column(spark, values, clean_text) == [v.strip(" \t\n\r\f\v") or None for v in values]
+
+
+def test_utc_date_of_times_around_midnight(spark):
+    days = {"1969-12-31T23:59:59.9Z": "1969-12-31", "1970-01-01T00:00:00Z": "1970-01-01", "2024-03-01T00:30:00+01:00": "2024-02-29", "0001-01-01T00:00:00Z": "0001-01-01"}
+    got = _one_column(spark, list(days), lambda c: utc_date(iso_timestamp(c)).cast("string"))
+    assert got == list(days.values())
+
+
 def test_clean_text_trims_and_blanks(spark):
     got = _one_column(spark, ["  a b ", "", "   ", None, "\tx\n", "Ab"], clean_text)
     assert got == ["a b", None, None, None, "x", "Ab"]

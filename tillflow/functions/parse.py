@@ -47,9 +47,14 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Trim white space from both ends; empty text becomes NULL."""
-    t = F.btrim(_col(c), F.lit(WHITESPACE))
-    return F.when(t != "", t)
+    """Trim white space from both ends; empty text becomes NULL.
+
+    Most text begins and ends with a visible character (``!`` is the first of them), which is
+    much faster to see than to trim.
+    """
+    c = _col(c)
+    t = F.btrim(c, F.lit(WHITESPACE))
+    return F.when((c >= "!") & (F.substring(c, -1, 1) >= "!"), c).when(t != "", t)
 
 
 def blank_as_null(c: Column | str) -> Column:
@@ -114,5 +119,4 @@ def iso_date(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    wall_clock = _col(ts).cast("timestamp_ntz")
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), wall_clock))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions import money_sum
 from tillflow.operators import clean, customers, marts, options, sales
 from tillflow.plans.jobs import silver_frames
 from tillflow.plans.stages import OrderTables
@@ -26,18 +27,32 @@ class BrokenModelError(ValueError):
     """Rows of a fact or mart have no row in their dimension."""
 
 
-#: Each table from the typed layers and the tables written before it.
+#: Silver columns that no table of the model is made from.
+UNUSED_COLUMNS = ("order_ts_raw", "currency")
+
+#: Clean lines summed by order, beside the silver tables of a run.
+ORDER_SUMS = "silver/order_sums"
+
+
+def order_sums(clean_lines: DataFrame) -> DataFrame:
+    """Revenue of each order, apart by all that dimensions and marts group by."""
+    return clean_lines.groupBy("order_id", "customer_id", "brand", "location_id", "order_date").agg(money_sum("line_revenue").alias("line_revenue"))
+
+
+#: Each table from the typed layers and the tables written before it.  Most need no single lines.
 TABLES: dict[str, Callable[[OrderTables, Callable[[str], DataFrame]], DataFrame]] = {
     "fact_orders": lambda t, written: clean.fact_orders(t.enriched),
     "dim_customer": lambda t, written: customers.dim_customer(t.silver_lines),
-    "dim_date": lambda t, written: sales.dim_date(t.clean, t.silver_calendar),
-    "dim_location": lambda t, written: sales.dim_location(t.clean),
-    "order_net_revenue": lambda t, written: options.order_net_revenue(t.clean, t.silver_options),
-    "customer_daily_ltv": lambda t, written: customers.customer_daily_ltv(t.clean),
-    "customer_churn_risk": lambda t, written: customers.customer_churn_risk(t.clean),
-    "loyalty_impact": lambda t, written: customers.loyalty_impact(marts.customer_metrics(t.enriched), written("dim_customer")),
+    "dim_date": lambda t, written: sales.dim_date(written(ORDER_SUMS), t.silver_calendar),
+    "dim_location": lambda t, written: sales.dim_location(written(ORDER_SUMS)),
+    "order_net_revenue": lambda t, written: options.order_net_revenue(written(ORDER_SUMS), t.silver_options),
+    "customer_daily_ltv": lambda t, written: customers.customer_daily_ltv(written(ORDER_SUMS)),
+    "customer_churn_risk": lambda t, written: customers.customer_churn_risk(written("customer_daily_ltv")),
+    "loyalty_impact": lambda t, written: customers.loyalty_impact(
+        marts.customer_metrics(clean.enrich_with_calendar(written(ORDER_SUMS), t.silver_calendar)), written("dim_customer")
+    ),
     "discount_effectiveness": lambda t, written: options.discount_effectiveness(written("order_net_revenue")),
-    "location_ranking": lambda t, written: sales.location_ranking(t.clean),
+    "location_ranking": lambda t, written: sales.location_ranking(written(ORDER_SUMS)),
 }
 
 #: Values of (table, column) that must stand in (dimension, column).
@@ -68,9 +83,10 @@ def publish_gold_model(spark: SparkSession, raw_root: str, store: str) -> DataFr
     version, _ = published(spark, f"{store}/commits")
     folder = f"{store}/{uuid.uuid4().hex}"
     for name, frame in silver_frames({name: read_raw(spark, raw_root, name) for name in RAW_TABLES}).items():
-        overwrite_parquet(frame, f"{folder}/silver/{name}")
+        overwrite_parquet(frame.drop(*UNUSED_COLUMNS), f"{folder}/silver/{name}")
     tables = OrderTables.from_silver(spark, f"{folder}/silver")
     written = lambda name: spark.read.parquet(f"{folder}/{name}")
+    overwrite_parquet(order_sums(tables.clean), f"{folder}/{ORDER_SUMS}")
     rows = [(name, overwrite_parquet(make(tables, written), f"{folder}/{name}")) for name, make in TABLES.items()]
     check_references(written)
     if not publish(spark, f"{store}/commits", version, {name: f"{folder}/{name}" for name in TABLES}):
