@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import clean as clean_ops
 from tillflow.operators import conform, feeds, landing, marts
 from tillflow.operators.clean import REQUIRED_LINE_COLUMNS, require_columns
+from tillflow.operators.day_lookup import with_found
 from tillflow.operators.identities import linked_identities, with_person
 from tillflow.operators.repair import mend_lines
 from tillflow.operators.repeats import repeat_marks, with_may_repeat
@@ -178,9 +179,12 @@ def link_customers(spark: SparkSession, raw_root: str, out_root: str) -> DataFra
     ``order_items``, the silver lines with their ``person_id``.  Returns the identities."""
     configure(spark)
     lines = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
-    sinks.overwrite_parquet(linked_identities(lines), _path(out_root, "identities"))
+    keys = ["customer_id", "loyalty_id"]
+    seen = stage(lines.select("order_date", *keys).distinct(), "ids-by-day")
+    sinks.overwrite_parquet(linked_identities(seen), _path(out_root, "identities"))
     identities = spark.read.parquet(_path(out_root, "identities"))
-    sinks.overwrite_partitioned(with_person(lines, identities), _path(out_root, "order_items"), ["order_date"])
+    linked = with_found(lines, with_person(seen, identities), keys)
+    sinks.overwrite_partitioned(linked, _path(out_root, "order_items"), ["order_date"], gathered=True)
     return identities
 
 

@@ -44,11 +44,12 @@ def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def overwrite_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], max_records_per_file: int = 5_000_000
+    df: DataFrame, path: str, by: Sequence[str], max_records_per_file: int = 5_000_000, gathered: bool = False
 ) -> int:
     """Replace the table at ``path``, one folder per value of ``by`` (NULL in
-    the default partition)."""
-    counted, obs = _observed(_rebalanced(df, by))
+    the default partition).  Rows that are ``gathered`` by these values already
+    are written from where they are."""
+    counted, obs = _observed(df if gathered else _rebalanced(df, by))
     (
         counted.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
