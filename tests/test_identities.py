@@ -87,3 +87,18 @@ def test_lapsed_people_lose_all_their_ids(spark, tmp_path):
 
     assert retention.anonymize_lapsed_customers(spark, root, store).first().people == 0
     assert Counter(map(tuple, retention.read_table(spark, root, store, RAW_LINES).collect())) == expected
+
+
+def test_status_at_order_follows_the_history(spark, roots, tmp_path):
+    history = jobs.write_status_history(spark, roots["odd"], str(tmp_path)).collect()
+    spans = defaultdict(list)
+    for r in history:
+        spans[r.customer_id].append(r)
+
+    def held(line):
+        at = [s for s in spans[line.customer_id] if line.order_ts and s.valid_from <= line.order_ts and (s.valid_to is None or line.order_ts < s.valid_to)]
+        return (at[0].loyalty_id, at[0].loyalty_status) if at else (None, None)
+
+    lines = silver_order_items(read_raw(spark, roots["odd"], RAW_LINES))
+    written = spark.read.parquet(f"{tmp_path}/order_items").select(*lines.columns, "valid_loyalty_id", "valid_loyalty_status")
+    assert Counter(map(tuple, written.collect())) == Counter((*r, *held(r)) for r in lines.collect())

@@ -22,7 +22,7 @@ from tillflow.operators.day_lookup import with_found
 from tillflow.operators.identities import linked_identities, with_person
 from tillflow.operators.repair import mend_lines
 from tillflow.operators.repeats import repeat_marks, with_may_repeat
-from tillflow.operators.status_history import customer_status_history, with_status_at_order
+from tillflow.operators.status_history import customer_moments, customer_status_history, with_status_at_order
 from tillflow.session import configure, cut_lineage, stage
 from tillflow.sources import sinks
 from tillflow.sources.files import csv_header_scan, csv_permissive_scan
@@ -156,10 +156,10 @@ def write_status_history(spark: SparkSession, raw_root: str, out_root: str) -> D
     the silver lines with the card and status valid at their time.  Returns the history."""
     configure(spark)
     lines = conform.silver_order_items(read_raw(spark, raw_root, RAW_LINES))
-    sinks.overwrite_parquet(customer_status_history(lines), _path(out_root, "customer_history"))
-    history = spark.read.parquet(_path(out_root, "customer_history"))
-    sinks.overwrite_partitioned(with_status_at_order(lines, history), _path(out_root, "order_items"), ["order_date"])
-    return history
+    moments = stage(customer_moments(lines), "customer-moments")
+    sinks.overwrite_parquet(customer_status_history(moments), _path(out_root, "customer_history"))
+    sinks.overwrite_partitioned(with_status_at_order(lines, moments), _path(out_root, "order_items"), ["order_date"], gathered=True)
+    return spark.read.parquet(_path(out_root, "customer_history"))
 
 
 def repair_lines(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
