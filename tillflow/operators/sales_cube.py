Let sales_cube count orders and customers without repeating them for each level

Symptom: sales_cube spills when memory is short, as tasks hold eight rows for each customer found in more than one month, brand or store.
Evidence: on ten times the sf0.1 lines, 1.6 million customer rows became 9.3 million before the shuffle, and a task held up to 277 MB.
Fix: the groups of each order or customer are sorted, and each id is counted once per level, in the first of its groups; only the sums by month, brand and store are repeated for the levels.
Effect: at 1 GB of input CPU 2279 -> 1568 s, shuffle 3.95 -> 2.54 GB, spill 1.61 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 93 -> 103 s, peak JVM execution memory of a task 843 -> 639 MB; at 6 GB of input CPU 10789 -> 8718 s, shuffle 26.85 -> 17.21 GB, spill 6.67 -> 0.00 GB, read 4.83 -> 4.83 GB, longest task 96 -> 94 s, peak JVM execution memory of a task 1510 -> 1091 MB; with hot keys, at 1 GB of input CPU 2820 -> 1674 s, shuffle 5.61 -> 3.17 GB, spill 3.19 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 89 -> 90 s, peak JVM execution memory of a task 1040 -> 840 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,31 @@ from tillflow.session import cut_lineage
 LEVELS = ("month", "brand", "location_id")
 
 
+def _without(level: Sequence[str]) -> int:
+    """What ``grouping_id`` gives for a level: the highest bit stands for the first column, and is set if that is missing."""
+    return sum(4 >> i for i, c in enumerate(LEVELS) if c not in level)
+
+
+def _counts(orders: DataFrame, column: str, name: str) -> DataFrame:
+    """By month, brand and store: how many ids are counted here at each level, in columns such as ``orders_3``.
+
+    An id in several groups of a level's group is counted in the first of them only, so the counts
+    of all of them add up to its distinct ids.  To find the first, the groups of each id are sorted
+    three times, so that the groups alike in one column, or in two, stand together.
+    """
+    ids = orders.where(F.col(column).isNotNull()).select(*LEVELS, column).distinct()
+    for i in range(3):
+        order = LEVELS[i:] + LEVELS[:i]
+        groups = Window.partitionBy(column).orderBy(*order)
+        first = F.row_number().over(groups) == 1
+        differs = [~F.lag(c).over(groups).eqNullSafe(F.col(c)) for c in order[:2]]
+        found = {order[:1]: first | differs[0], order[:2]: first | differs[0] | differs[1]}
+        if i == 0:
+            found |= {(): first, LEVELS: F.lit(True)}
+        ids = ids.withColumns({f"{name}_{_without(level)}": c for level, c in found.items()})
+    return ids.groupBy(*LEVELS).agg(*[F.count_if(f"{name}_{k}").alias(f"{name}_{k}") for k in range(8)])
+
+
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Orders, customers, quantity and revenue at each of eight levels, from the grand total
     to single months of a brand in a store.
@@ -20,32 +46,21 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     ``level`` names the columns a row is for; the others are NULL.  A NULL brand or store is a
     group of its own.  Lines without a date don't count.
 
-    A cube repeats each row once for each level, so the lines are reduced before: to sums by
-    month, brand and store, and to the distinct orders and customers of each such group.  An
-    order or customer in only one such group counts once in all subtotals, so those are added up;
-    only the others are counted afresh at each level.
+    A cube repeats each row once for each level, so the lines are reduced before to one row by
+    month, brand and store, with sums and with counts that can be added up.
     """
     dated = clean.where("order_date IS NOT NULL").withColumn("month", F.trunc("order_date", "month"))
     orders = cut_lineage(
         dated.groupBy(*LEVELS, "order_id", "customer_id").agg(F.sum("quantity").alias("quantity"), money_total("line_revenue").alias("revenue"))
     )
-    none = F.lit(0).cast("long")
-    level = F.grouping_id().alias("without")
     sums = orders.groupBy(*LEVELS).agg(F.sum("quantity").alias("quantity"), money_total("revenue").alias("revenue"))
-    parts = [sums.cube(*LEVELS).agg(level, none.alias("orders"), none.alias("customers"), F.sum("quantity").alias("quantity"), money_total("revenue").alias("revenue"))]
-    for column, name in (("order_id", "orders"), ("customer_id", "customers")):
-        ids = orders.where(F.col(column).isNotNull()).select(*LEVELS, column).distinct()
-        ids = ids.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy(column)))
-        alone = ids.where("groups = 1").groupBy(*LEVELS).agg(F.count(F.lit(1)).alias("ids"))
-        for found, count in ((alone, F.sum("ids")), (ids.where("groups > 1"), F.count_distinct(column))):
-            counts = {"orders": none, "customers": none} | {name: count}
-            parts.append(found.cube(*LEVELS).agg(level, *[c.alias(n) for n, c in counts.items()], none.alias("quantity"), money_total(F.lit(0)).alias("revenue")))
-    # The highest bit of ``without`` stands for the first column.
+    parts = [sums, _counts(orders, "order_id", "orders"), _counts(orders, "customer_id", "customers")]
+    groups = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts = [f"{name}_{k}" for name in ("orders", "customers") for k in range(8)]
+    cube = groups.cube(*LEVELS).agg(
+        F.grouping_id().alias("without"), F.sum("quantity").alias("quantity"), money_total("revenue").alias("revenue"), *[F.sum(c).alias(c) for c in counts]
+    )
+    at_level = lambda name: F.coalesce(*[F.when(F.col("without") == k, F.col(f"{name}_{k}")) for k in range(8)], F.lit(0)).alias(name)
     kept = [F.when(F.col("without").bitwiseAND(F.lit(4 >> i)) == 0, c) for i, c in enumerate(LEVELS)]
     named = F.concat_ws(",", *kept)
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("without", *LEVELS)
-        .agg(*[F.sum(c).alias(c) for c in ("orders", "customers", "quantity")], money_total("revenue").alias("revenue"))
-        .select(F.when(named == "", "total").otherwise(named).alias("level"), *LEVELS, "orders", "customers", "quantity", "revenue")
-    )
+    return cube.select(F.when(named == "", "total").otherwise(named).alias("level"), *LEVELS, at_level("orders"), at_level("customers"), "quantity", "revenue")
