@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillflow.operators.joining_effect import joining_report, loyalty_joining_effect
+from tillflow.operators.joining_effect import _around_months, joining_report, loyalty_joining_effect
 from tillflow.plans.stages import OrderTables
 
 SCHEMA = "customer_id string, order_id string, order_date date, is_reward boolean, line_revenue decimal(31,2)"
@@ -59,6 +59,23 @@ def test_equals_a_search_over_all_customers(spark):
     assert loyalty_joining_effect(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_an_order_with_lines_in_several_months_counts_once(spark):
+    rng, rows = random.Random(6), []
+    for customer in range(240):
+        for order in range(rng.randrange(1, 5)):
+            for month in rng.sample(range(1, 11), rng.randrange(1, 5)):
+                rows.append((f"c{customer}", f"{customer}-{order}", date(2023, month, rng.randrange(1, 29)), rng.random() < 0.1, Decimal(rng.randrange(-2, 9))))
+    rows += rows[:50]
+    expected = search(rows)
+    assert sorted(tuple(r) for r in loyalty_joining_effect(spark.createDataFrame(rows, SCHEMA)).collect()) == expected
+    assert len(expected) > 10 and any(r[4] for r in expected)
+
+
+def test_orders_are_not_repeated_for_each_month_around(spark):
+    plan = _around_months(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Generate" not in plan and "Expand" not in plan
+
+
 def test_planted_effect_is_recovered_between_alike_groups(spark):
     """Customers made up for the test: heavy buyers join more often, and joining adds 5 to each later order."""
     rng, rows = random.Random(8), []

Let loyalty_joining_effect sum by month without repeating the orders

Symptom: loyalty_joining_effect spills when memory is short, as each order is copied to the seven months around it.
Evidence: on ten times the sf0.1 lines, 1.6 million orders became 11 million rows, which were shuffled twice; a task held up to 436 MB.
Fix: lines are summed by customer and month, and windows over a customer's months give the sums before and after; an order with lines in several months is still counted once. The month of joining comes from the same rows, which saves a join.
Effect: at 1 GB of input CPU 2142 -> 1442 s, shuffle 8.36 -> 1.91 GB, spill 2.05 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 86 -> 90 s, peak JVM execution memory of a task 1174 -> 436 MB; at 6 GB of input CPU 11096 -> 7005 s, shuffle 51.19 -> 11.31 GB, spill 13.35 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 87 -> 88 s, peak JVM execution memory of a task 2382 -> 503 MB; with hot keys, at 1 GB of input CPU 2110 -> 1460 s, shuffle 8.34 -> 1.90 GB, spill 2.05 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 87 -> 89 s, peak JVM execution memory of a task 1174 -> 436 MB.

@@ -7,7 +7,9 @@ months before, and had spent most nearly as much.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import MONEY
@@ -18,19 +20,27 @@ MONTHS = 3
 
 
 def _around_months(lines: DataFrame) -> DataFrame:
-    """Per customer and month: revenue and distinct orders of the months ``before``, revenue ``after``, and whether the month has lines."""
-    month = F.trunc("order_date", "month")
-    monthly = lines.groupBy("customer_id", "order_id", month.alias("of")).agg(F.sum("line_revenue").alias("revenue"))
-    shifts = F.explode(F.sequence(F.lit(-MONTHS), F.lit(MONTHS))).alias("shift")
-    seen = monthly.select("customer_id", "order_id", "of", "revenue", shifts).withColumn("month", F.add_months("of", F.col("shift")).cast("date"))
-    revenue = lambda side: F.sum(F.when(side, F.col("revenue")).otherwise(0)).cast(MONEY)
-    # An order may have lines in two months, and still is one.
-    orders = seen.groupBy("customer_id", "month", "order_id").agg(
-        revenue(F.col("shift") > 0).alias("before"), revenue(F.col("shift") < 0).alias("after"),
-        F.max((F.col("shift") > 0).cast("int")).alias("earlier"), F.max(F.col("shift") == 0).alias("active"),
+    """Per customer and month with lines: the month of joining, revenue of the months ``before`` and ``after``, and distinct ``orders`` of those before.
+
+    ``lines`` has one row for each customer, order and day.
+    """
+    # An order may have lines in several months, and still is one.  It is counted in the last of the
+    # months compared; for a month that comes ``shift`` months later, this is so if no line is between.
+    later = F.lead("order_date").over(Window.partitionBy("customer_id", "order_id").orderBy("order_date"))
+    counted = lambda shift: F.col("later").isNull() | (F.col("later") >= F.add_months("month", shift))
+    shifts = range(1, MONTHS + 1)
+    monthly = lines.withColumns({"later": later, "month": F.trunc("order_date", "month")}).groupBy("customer_id", "month").agg(
+        F.sum("line_revenue").alias("revenue"),
+        F.min(F.when(F.col("is_reward"), F.col("order_date"))).alias("rewarded"),
+        *[F.count_if(counted(shift)).alias(f"orders_{shift}") for shift in shifts],
     )
-    return orders.groupBy("customer_id", "month").agg(
-        F.sum("before").cast(MONEY).alias("before"), F.sum("after").cast(MONEY).alias("after"), F.sum("earlier").alias("orders"), F.max("active").alias("active")
+    customer = Window.partitionBy("customer_id")
+    months = customer.orderBy(F.year("month") * 12 + F.month("month"))
+    revenue = lambda first, last: F.coalesce(F.sum("revenue").over(months.rangeBetween(first, last)), F.lit(0)).cast(MONEY)
+    orders = [F.coalesce(F.sum(f"orders_{shift}").over(months.rangeBetween(-shift, -shift)), F.lit(0)) for shift in shifts]
+    return monthly.select(
+        "customer_id", "month", F.trunc(F.min("rewarded").over(customer), "month").alias("join_month"),
+        revenue(-MONTHS, -1).alias("before"), revenue(1, MONTHS).alias("after"), reduce(Column.__add__, orders).alias("orders"),
     )
 
 
@@ -47,9 +57,8 @@ def loyalty_joining_effect(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_id", "order_date")
         .agg(F.bool_or("is_reward").alias("is_reward"), F.sum("line_revenue").cast(MONEY).alias("line_revenue"))
     )
-    joined = lines.groupBy("customer_id").agg(F.trunc(F.min(F.when(F.col("is_reward"), F.col("order_date"))), "month").alias("join_month"))
     last = lines.agg(F.max("order_date").alias("last"))
-    around = cut_lineage(_around_months(lines).where("orders > 0 AND active").join(joined, "customer_id").crossJoin(F.broadcast(last)))
+    around = cut_lineage(_around_months(lines).where("orders > 0").crossJoin(F.broadcast(last)))
     complete = F.last_day(F.add_months("month", MONTHS)) <= F.col("last")
     member = F.coalesce(F.col("month") == F.col("join_month"), F.lit(False))
     free = F.col("join_month").isNull() | (F.col("join_month") > F.col("month"))
