@@ -47,3 +47,9 @@ def test_marts_are_built_from_sums_by_order(spark, roots, tmp_path):
     written = lambda name: sums if name == gold_model.ORDER_SUMS else gold_model.read_gold_table(spark, store, name)
     for name in set(gold_model.TABLES) - {"fact_orders", "dim_customer"}:
         assert_same_rows(gold_model.TABLES[name](without_lines, written).collect(), written(name).collect(), name)
+
+
+def test_only_the_option_columns_that_tables_need_are_typed(spark, roots, tmp_path):
+    gold_model.publish_gold_model(spark, roots["sf0.001"], str(tmp_path))
+    [copy] = tmp_path.glob("*/silver/order_item_options")
+    assert set(spark.read.parquet(str(copy)).columns) == {"order_id", "option_price", "option_qty"}

@@ -27,8 +27,12 @@ class BrokenModelError(ValueError):
     """Rows of a fact or mart have no row in their dimension."""
 
 
-#: Silver columns that no table of the model is made from.
-UNUSED_COLUMNS = ("order_ts_raw", "currency")
+#: Silver columns that no table of the model is made from, by silver table.
+UNUSED_COLUMNS = {
+    "order_items": ("order_ts_raw", "currency"),
+    "order_item_options": ("line_id", "option_group", "option_name"),
+    "date_dim": ("date_str",),
+}
 
 #: Clean lines summed by order, beside the silver tables of a run.
 ORDER_SUMS = "silver/order_sums"
@@ -83,7 +87,7 @@ def publish_gold_model(spark: SparkSession, raw_root: str, store: str) -> DataFr
     version, _ = published(spark, f"{store}/commits")
     folder = f"{store}/{uuid.uuid4().hex}"
     for name, frame in silver_frames({name: read_raw(spark, raw_root, name) for name in RAW_TABLES}).items():
-        overwrite_parquet(frame.drop(*UNUSED_COLUMNS), f"{folder}/silver/{name}")
+        overwrite_parquet(frame.drop(*UNUSED_COLUMNS[name]), f"{folder}/silver/{name}")
     tables = OrderTables.from_silver(spark, f"{folder}/silver")
     written = lambda name: spark.read.parquet(f"{folder}/{name}")
     overwrite_parquet(order_sums(tables.clean), f"{folder}/{ORDER_SUMS}")
